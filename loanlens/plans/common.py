@@ -36,9 +36,25 @@ def checkpoint_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """DuckDB SQL stating what query ``name`` returns (used by the test suite)."""
+    """DuckDB SQL stating what query ``name`` returns, over views named like the tables.
+
+    A file whose first line is ``-- uses: _dataset`` continues the shared
+    definitions (deduplicated installments, labels, cleaned tables, event
+    features, analytic dataset) kept in ``sql/_dataset.sql``.
+    """
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
+        text = f.read()
+    first, _, rest = text.partition("\n")
+    if first.startswith("-- uses:"):
+        part = first.split(":", 1)[1].strip()
+        with open(os.path.join(SQL_DIR, f"{part}.sql"), encoding="utf-8") as f:
+            return f.read().rstrip() + "\n" + rest
+    return text
+
+
+def reference_sql_names() -> list[str]:
+    """Queries that have reference SQL."""
+    return sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql") and not n.startswith("_"))
 
 
 def written(spark: SparkSession, path: str) -> DataFrame:
