@@ -101,7 +101,8 @@ raw_label AS (
     GROUP BY credito_id HAVING count(*) >= 3
 ),
 baseline AS (
-    SELECT d.*, least(greatest((950 - score_interno_originacion) / 250.0, 0), 1) AS p
+    SELECT d.*, CASE WHEN score_interno_originacion IS NOT NULL
+                     THEN least(greatest((950 - score_interno_originacion) / 250.0, 0), 1) END AS p
     FROM dataset d
 ),
 banded AS (
