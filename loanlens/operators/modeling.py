@@ -359,8 +359,11 @@ def test_auc(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 
 def classification_report(scored: DataFrame, prob_col: str = "p", label: str = LABEL, threshold: float = 0.5) -> DataFrame:
-    """Precision, recall, F1 and support per class, accuracy, macro and weighted averages."""
-    pred = F.when(F.col(prob_col) >= threshold, F.lit(1)).otherwise(F.lit(0))
+    """Precision, recall, F1 and support per class, accuracy, macro and weighted averages.
+
+    Rows without a probability have no prediction and are left out of every count.
+    """
+    pred = F.when(F.col(prob_col) >= threshold, F.lit(1)).when(F.col(prob_col) < threshold, F.lit(0))
     y = F.col(label)
     c = scored.select(y.alias("y"), pred.alias("yhat")).agg(
         count_if((F.col("y") == 1) & (F.col("yhat") == 1)).alias("tp"),
