@@ -108,12 +108,28 @@ def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- fitted model
 
 
-def _split_rows(ds: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+def _split_rows(spark: SparkSession, tables_dir: str, ds: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows, tagged once and read back from a written table.
+
+    A fit passes over its rows many times (weights, medians, moments, the
+    solver, scoring); the written table spares recomputing the seeded split
+    each time and cuts the lineage.
+    """
     split = m.stratified_split(ds, seed=seed).select("credito_id", "conjunto")
-    tagged = ds.join(split, "credito_id", "inner")
+    path = output_dir(spark, tables_dir, "particion")
+    write_table(ds.join(split, "credito_id", "inner"), path)
+    tagged = written(spark, path)
     return tagged.where(F.col("conjunto") == "train").drop("conjunto"), tagged.where(F.col("conjunto") == "test").drop("conjunto")
 
 
+def _fold_rows(spark: SparkSession, tables_dir: str, ds: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
+    """The dataset with its stratified fold, written once: every fold's fits read it."""
+    folds = m.stratified_folds(ds, k=k, seed=seed).select("credito_id", "fold")
+    path = output_dir(spark, tables_dir, "pliegues")
+    write_table(ds.join(folds, "credito_id", "inner"), path)
+    return written(spark, path)
+
+
 def _model_dir(spark: SparkSession, tables_dir: str) -> str:
     return output_dir(spark, tables_dir, "modelo_riesgo")
 
@@ -123,7 +139,7 @@ def fit_and_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = stored_dataset(spark, tables_dir)
     codes_df = m.label_encoding(ds)
     codes = m.collect_codes(codes_df)
-    train, test = _split_rows(ds)
+    train, test = _split_rows(spark, tables_dir, ds)
     model = m.fit_logistic(train, codes)
     base = _model_dir(spark, tables_dir)
     model.write().overwrite().save(f"{base}/pipeline")
@@ -190,9 +206,7 @@ def scored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- comparison, CV
 
 
-def _cv_aucs(ds: DataFrame, codes, full_medians, k: int = 5, forest_trees: int = 400) -> dict[str, list[float]]:
-    folds = m.stratified_folds(ds, k=k, seed=SEED).select("credito_id", "fold")
-    tagged = ds.join(folds, "credito_id", "inner")
+def _cv_aucs(tagged: DataFrame, codes, full_medians, k: int = 5, forest_trees: int = 400) -> dict[str, list[float]]:
     out: dict[str, list[float]] = {m.LOGISTIC_NAME: [], m.FOREST_NAME: []}
     for f in range(k):
         train = tagged.where(F.col("fold") != f).drop("fold")
@@ -209,7 +223,7 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of the logistic pipeline on each of five stratified folds."""
     ds = stored_dataset(spark, tables_dir)
     codes = m.collect_codes(m.label_encoding(ds))
-    aucs = _cv_aucs(ds, codes, {}, forest_trees=0)[m.LOGISTIC_NAME]
+    aucs = _cv_aucs(_fold_rows(spark, tables_dir, ds), codes, {}, forest_trees=0)[m.LOGISTIC_NAME]
     return spark.createDataFrame([(i, float(a)) for i, a in enumerate(aucs)], "fold int, auc double")
 
 
@@ -217,7 +231,7 @@ def _forest(spark: SparkSession, tables_dir: str):
     ds = stored_dataset(spark, tables_dir)
     codes = m.collect_codes(m.label_encoding(ds))
     full_medians = m.collect_medians(m.input_medians(ds, m.NUMERIC_INPUTS))
-    train, test = _split_rows(ds)
+    train, test = _split_rows(spark, tables_dir, ds)
     return ds, codes, full_medians, train, test, m.fit_forest(train, codes, full_medians, seed=SEED)
 
 
@@ -234,7 +248,7 @@ def compare_risk_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     lr = m.fit_logistic(train, codes)
     auc_lr = m.test_auc(lr, test).first()["auc"]
     auc_rf = m.test_auc(forest, test).first()["auc"]
-    cv = _cv_aucs(ds, codes, full_medians)
+    cv = _cv_aucs(_fold_rows(spark, tables_dir, ds), codes, full_medians)
     top = m.forest_importances(forest, 10)
 
     def mean_std(xs: list[float]) -> tuple[float, float]:
