@@ -1,7 +1,7 @@
 """Cleaning of the raw tables: city typos, median imputation, flags, dedup.
 
 All medians are exact (mean of the two middle values for an even count) and
-computed with ``exact_medians``, which never sorts a whole column in one task.
+computed with ``median_values``, which never sorts a whole column in one task.
 """
 
 from __future__ import annotations

@@ -126,16 +126,39 @@ def exact_medians(
 
 MAX_GROUPS = 100_000
 
+# Largest (approximate) number of distinct values in one group for which
+# Spark's exact ``percentile`` aggregate is used: its buffer is one
+# value -> count map per group, so this bounds the memory of one task.
+MAX_DISTINCT_FOR_PERCENTILE = 200_000
+
 
 def median_values(df: DataFrame, value: str | Column, group_cols: Sequence[str] = ()) -> dict:
     """Exact medians gathered as fitted statistics: ``{group tuple: median}`` (``{(): m}`` if global).
 
     Used where a median parameterises a later step (imputation); the
     number of groups is checked so that only bounded statistics travel.
+    A first small job measures the widest group; when every group has few
+    distinct values the built-in exact ``percentile`` answers in one
+    aggregation, otherwise the bucketed ranks of ``exact_medians`` do.
+    Rows whose group key has a null part belong to no group.
     """
-    rows = exact_medians(df, value, group_cols).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
+    group_cols = list(group_cols)
+    v = F.col(value) if isinstance(value, str) else value
+    values = df.select(*group_cols, v.cast("double").alias("v")).where(F.col("v").isNotNull())
+    for c in group_cols:
+        values = values.where(F.col(c).isNotNull())
+    if group_cols:
+        per_group = values.groupBy(*group_cols).agg(F.approx_count_distinct("v").alias("d"))
+        n_groups, widest = per_group.agg(F.count(F.lit(1)), F.max("d")).first()
+    else:
+        n_groups, widest = 1, values.agg(F.approx_count_distinct("v")).first()[0]
+    if n_groups > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups; medians are not a bounded statistic here")
+    if (widest or 0) <= MAX_DISTINCT_FOR_PERCENTILE:
+        found = values.groupBy(*group_cols).agg(F.percentile("v", 0.5).alias("mediana"))
+    else:
+        found = exact_medians(values, "v", group_cols)
+    rows = found.collect()
     return {tuple(r[c] for c in group_cols): r["mediana"] for r in rows}
 
 
