@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from loanlens.llm.stored import stored
 
 SHINGLE = 5
-#: Counters of a fingerprint's 64 bits, eight to a long; each has room for 255 words.
+#: Counters of a fingerprint's 64 bits, eight to a long; the sign leaves room for 127 words.
 LANES = [0x0101010101010101 << k if k < 7 else -(1 << 63) | (0x0101010101010101 << 7 & (1 << 63) - 1) for k in range(8)]
-LONG_WINDOW = 255
+LONG_WINDOW = 127
 
 
 def word_hashes(text: Column) -> Column:
