@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.page_titles import beginning, page_title
 from loanlens.llm.stored import stored
 
 #: Rule and verdict; a rule is a host, which stands for its subdomains too, and the start of a path.
@@ -115,15 +116,9 @@ def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame, chars
     Texts that begin alike share the mean of their labels.
     """
 
-    def begin(text: Column) -> Column:
-        return F.substring(F.trim(F.regexp_replace(text, r"\s+", " ")), 1, chars)
-
-    title = F.regexp_extract("html", r"<title>([^<]*)", 1)
-    for name, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"), ("&amp;", "&")):
-        title = F.replace(title, F.lit(name), F.lit(char))
-    known = documents.select("doc_id", begin(F.substring("text", 1, 2 * chars)).alias("begin")).join(labels.where("quality in (0, 1)"), "doc_id")
+    known = documents.select("doc_id", beginning(F.col("text"), chars).alias("begin")).join(labels.where("quality in (0, 1)"), "doc_id")
     known = stored(known.groupBy("begin").agg(F.avg("quality").alias("label")), "beginnings")
-    return pages.select("page_id", begin(title).alias("begin")).where("begin != ''").join(known, "begin").groupBy("page_id").agg(F.avg("label").alias("label"))
+    return pages.select("page_id", beginning(page_title(F.col("html")), chars).alias("begin")).where("begin != ''").join(known, "begin").groupBy("page_id").agg(F.avg("label").alias("label"))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
