@@ -1,8 +1,9 @@
 """The main text of web pages as the highest-scoring stretch of a page.
 
-Words score positive and tags negative, words inside menus, adverts and the like
-negative too.  One linear scan finds the stretch with the highest sum.  The weights
-of words by the elements around them come from pages whose main text is known.
+Words score positive, words of links and tags negative.  One linear scan finds the
+stretch with the highest sum.  The weights of words by the elements around them come
+from pages whose main text is known.  Elements with a negative weight, menus, adverts
+and the like are left out and neither end the stretch nor extend it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.page_titles import beginning, page_title
 
-TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*+"|'[^'<]*+'|[^>])*+)>|[!?/][^>]*+>)""")
+TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*+"|'[^'<]*+'|[^<>])*+)>|[!?/][^<>]*+>)""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 #: Elements whose content is not text.
@@ -35,7 +36,7 @@ BESIDE_NAMES = re.compile(
 )
 #: Elements that run inside a line.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-WORD_SCORE, BESIDE_SCORE, TAG_SCORE = 1.0, -3.0, -0.1
+WORD_SCORE, BESIDE_SCORE, LINK_SCORE, TAG_SCORE = 1.0, -3.0, -0.5, -0.1
 
 
 def element_names(tag: str, attributes: str) -> tuple[str, bool]:
@@ -76,7 +77,7 @@ def runs(html: str) -> Iterator[tuple[str, tuple[tuple[str, bool], ...], bool, i
                     del open_[i:]
                     break
         elif tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*+>", re.I).search(html, at)
+            end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^<>]*+>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not m.group(4).endswith("/"):
             if tag in ("p", "li", "tr", "td", "th", "option", "dt", "dd") and open_ and open_[-1][0] == tag:
@@ -93,13 +94,15 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     best = total = 0.0
     begin, span = 0, (0, 0)
     for text, around, block, tags in runs(html or ""):
-        beside = any(b for _, b in around)
-        score = BESIDE_SCORE if beside else min((weights.get(name, WORD_SCORE) for name, _ in around), default=WORD_SCORE)
-        total += TAG_SCORE * tags
+        score = min((weights.get(name, WORD_SCORE) for name, _ in around), default=WORD_SCORE)
+        beside = score < 0 or any(b for _, b in around)
+        if any(name.split(".")[0] == "a" for name, _ in around):
+            score = LINK_SCORE
+        total += 0 if beside else TAG_SCORE * tags
         if total <= 0:
             total, begin = 0.0, len(parts)
         parts.append((text, block, beside))
-        total += score * len(text.split())
+        total += 0 if beside else score * len(text.split())
         if total > best:
             best, span = total, (begin, len(parts))
     blocks: list[list[str]] = [[]]
