@@ -32,12 +32,15 @@ def equal_width_histogram(
     ranges = ranges.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
 
     if class_cols:
-        placed = data.join(ranges, class_cols, "inner")
+        # One row per class.
+        placed = data.join(F.broadcast(ranges), class_cols, "inner")
     else:
         placed = data.crossJoin(F.broadcast(ranges))
-    bin_of = F.when(F.col("_w") == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1))
-    ).cast("int")
+    # The division can miss an edge by its rounding, so the edges themselves decide.
+    near = F.floor((F.col("_x") - F.col("_lo")) / F.col("_w"))
+    begin = lambda b: F.col("_lo") + b * F.col("_w")
+    exact = F.when(F.col("_x") < begin(near), near - 1).when(F.col("_x") >= begin(near + 1), near + 1).otherwise(near)
+    bin_of = F.when(F.col("_w") == 0, F.lit(0)).otherwise(F.least(exact, F.lit(bins - 1))).cast("int")
     counts = placed.groupBy(*class_cols, bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
 
     index = F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")

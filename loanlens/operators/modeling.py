@@ -146,7 +146,8 @@ def feature_medians(dataset: DataFrame) -> DataFrame:
     # The median code of a category over all rows is the median of the
     # coding table's codes weighted by how many rows hold each value.
     categorical = exact_medians(label_encoding(dataset), "codigo", ["variable"], weight="n")
-    return numeric.unionByName(categorical)
+    names = dataset.sparkSession.createDataFrame([(c,) for c in MODEL_INPUTS], "variable string")
+    return names.join(F.broadcast(numeric.unionByName(categorical)), "variable", "left")
 
 
 def approx_feature_medians(dataset: DataFrame, rank_error: float = 0.01) -> DataFrame:
@@ -164,7 +165,7 @@ def approx_feature_medians(dataset: DataFrame, rank_error: float = 0.01) -> Data
 
 def collect_medians(medians: DataFrame) -> dict[str, float | None]:
     """Per-input medians as fitted parameters (one number per model input)."""
-    return {r["variable"]: r["mediana"] for r in medians.limit(len(MODEL_INPUTS) + 1).collect()}
+    return {r["variable"]: r["mediana"] for r in medians.collect()}
 
 
 # ---------------------------------------------------------------- split, folds, weights
@@ -361,9 +362,9 @@ def test_auc(model: PipelineModel, test: DataFrame) -> DataFrame:
 def classification_report(scored: DataFrame, prob_col: str = "p", label: str = LABEL, threshold: float = 0.5) -> DataFrame:
     """Precision, recall, F1 and support per class, accuracy, macro and weighted averages.
 
-    Rows without a probability have no prediction and are left out of every count.
+    Rows without a probability count as predicted 0.
     """
-    pred = F.when(F.col(prob_col) >= threshold, F.lit(1)).when(F.col(prob_col) < threshold, F.lit(0))
+    pred = F.when(F.col(prob_col) >= threshold, F.lit(1)).otherwise(F.lit(0))
     y = F.col(label)
     c = scored.select(y.alias("y"), pred.alias("yhat")).agg(
         count_if((F.col("y") == 1) & (F.col("yhat") == 1)).alias("tp"),

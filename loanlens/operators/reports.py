@@ -42,7 +42,7 @@ def portfolio_kpis(clientes: DataFrame, creditos: DataFrame) -> DataFrame:
     )
     return agg.withColumn(
         "pct_en_mora",
-        F.round(F.try_divide(F.col("creditos_en_mora").cast("double"), F.col("total_creditos")) * 100.0, 2),
+        F.round(F.try_divide(F.col("creditos_en_mora") * 100.0, F.col("total_creditos")), 2),
     )
 
 
@@ -102,7 +102,7 @@ def delinquency_by_channel(creditos: DataFrame, pagos: DataFrame) -> DataFrame:
     out = joined.groupBy("canal_originacion").agg(
         F.count(F.lit(1)).alias("n_creditos"),
         F.sum("mora_30").cast("long").alias("en_mora"),
-        F.round(F.avg("mora_30") * 100.0, 2).alias("pct_mora"),
+        F.round(F.sum("mora_30") * 100.0 / F.count("mora_30"), 2).alias("pct_mora"),
         F.round(F.avg("monto_credito"), 0).alias("monto_promedio"),
         F.round(F.avg("score_interno_originacion"), 1).alias("score_promedio"),
     )
@@ -121,7 +121,7 @@ def delinquency_by_product_stratum(clientes: DataFrame, creditos: DataFrame, pag
     )
     out = joined.groupBy("producto_credito", "estrato").agg(
         F.count(F.lit(1)).alias("n_creditos"),
-        F.round(F.avg("mora_30") * 100.0, 2).alias("pct_mora"),
+        F.round(F.sum("mora_30") * 100.0 / F.count("mora_30"), 2).alias("pct_mora"),
         F.round(F.avg("monto_credito"), 0).alias("monto_promedio"),
         F.round(F.avg("ingreso_mensual_estimado"), 0).alias("ingreso_promedio"),
     )
@@ -200,7 +200,7 @@ def monthly_disbursement_cohorts(creditos: DataFrame) -> DataFrame:
         count_if(in_arrears).alias("en_mora"),
     )
     out = out.withColumn(
-        "pct_mora_operativa", F.round(F.col("en_mora") / F.col("creditos_desembolsados") * 100.0, 2)
+        "pct_mora_operativa", F.round(F.col("en_mora") * 100.0 / F.col("creditos_desembolsados"), 2)
     )
     return out.orderBy(F.col("mes_desembolso").asc_nulls_last())
 
@@ -213,7 +213,7 @@ def payment_behaviour_segments(pagos: DataFrame) -> DataFrame:
         F.countDistinct("credito_id").alias("num_creditos"),
         F.avg("dias_mora").alias("_avg"),
         F.max("dias_mora").alias("max_dias_mora"),
-        (count_if(F.col("estado_pago") == "Pagado") / F.count(F.lit(1))).alias("_on_time"),
+        (count_if(F.col("estado_pago") == "Pagado") * 100.0 / F.count(F.lit(1))).alias("_on_time"),
     )
     m = F.col("max_dias_mora")
     segment = (
@@ -229,7 +229,7 @@ def payment_behaviour_segments(pagos: DataFrame) -> DataFrame:
         "num_creditos",
         F.round("_avg", 1).alias("promedio_dias_mora"),
         "max_dias_mora",
-        F.round(F.col("_on_time") * 100.0, 1).alias("pct_puntuales"),
+        F.round("_on_time", 1).alias("pct_puntuales"),
         segment.alias("segmento_comportamiento"),
     )
     return out.orderBy(F.col("max_dias_mora").desc_nulls_first(), F.col("cliente_id"))

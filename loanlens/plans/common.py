@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +25,21 @@ def dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tag(tables_dir: str) -> str:
-    return os.path.basename(os.path.normpath(tables_dir)) or "tables"
+    """A folder name for the tables: their last path part and a hash of the whole path."""
+    path = tables_dir.rstrip("/")
+    return f"{os.path.basename(path) or 'tables'}-{hashlib.sha1(path.encode()).hexdigest()[:12]}"
 
 
 def output_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where job ``name`` writes for the tables in ``tables_dir``."""
+    """A new folder for one run of job ``name``.
+
+    No run writes where another one, or a frame it has returned, still reads.
+    """
+    return f"{output_root(spark)}/{_tag(tables_dir)}/{name}-{uuid.uuid4().hex}"
+
+
+def maintained_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The lasting folder of a table that job ``name`` keeps up to date."""
     return f"{output_root(spark)}/{_tag(tables_dir)}/{name}"
 
 

@@ -1,8 +1,8 @@
 """Model jobs: coding, split, fitting, cross-validation, scoring.
 
-The model jobs read the analytic dataset from its written table (built
-first when needed): the fits pass over it many times, and a written table
-cuts the lineage back to the raw tables.
+Every run builds the analytic dataset from its tables and writes it to a
+folder of its own: the fits pass over it many times, and a written table cuts
+the lineage back to the raw tables.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from loanlens.operators import modeling as m
 from loanlens.operators.dashboard import baseline_probability, risk_bands as _risk_bands
 from loanlens.operators.ranks import auc_by_rank as _auc_by_rank
 from loanlens.plans.common import dataset, output_dir, written
-from loanlens.plans.preparation import write_analytic_dataset
 from loanlens.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -26,19 +25,10 @@ log = logging.getLogger(__name__)
 SEED = 42
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def stored_dataset(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
-    """The written analytic dataset; built and written first if absent (or ``rebuild``)."""
+def stored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytic dataset of the tables as they are now, read from a written copy."""
     path = output_dir(spark, tables_dir, "dataset_analitico")
-    if rebuild or not _has_table(spark, path):
-        write_analytic_dataset(spark, tables_dir)
+    write_table(dataset(spark, tables_dir), path)
     return written(spark, path)
 
 
@@ -130,22 +120,19 @@ def _fold_rows(spark: SparkSession, tables_dir: str, ds: DataFrame, k: int = 5,
     return written(spark, path)
 
 
-def _model_dir(spark: SparkSession, tables_dir: str) -> str:
-    return output_dir(spark, tables_dir, "modelo_riesgo")
-
-
-def fit_and_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the logistic scorer; persist model, codes, medians and facts; return the facts row."""
-    ds = stored_dataset(spark, tables_dir)
+def fit_and_store(spark: SparkSession, tables_dir: str, ds: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Fit the logistic scorer; persist model, codes, medians and facts; return the model and the facts row."""
+    ds = stored_dataset(spark, tables_dir) if ds is None else ds
     codes_df = m.label_encoding(ds)
     codes = m.collect_codes(codes_df)
     train, test = _split_rows(spark, tables_dir, ds)
     model = m.fit_logistic(train, codes)
-    base = _model_dir(spark, tables_dir)
+    base = output_dir(spark, tables_dir, "modelo_riesgo")
     model.write().overwrite().save(f"{base}/pipeline")
     write_table(codes_df, f"{base}/codigos")
-    write_table(m.input_medians(ds, m.NUMERIC_INPUTS), f"{base}/medianas")
-    test_scored = m.predict_probability(PipelineModel.load(f"{base}/pipeline"), test)
+    write_table(m.feature_medians(ds), f"{base}/medianas")
+    model = PipelineModel.load(f"{base}/pipeline")
+    test_scored = m.predict_probability(model, test)
     write_table(test_scored.select("credito_id", "mora_30", "p"), f"{base}/prob_test")
     probs = written(spark, f"{base}/prob_test")
     n_train = train.count()
@@ -158,23 +145,16 @@ def fit_and_store(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("mora_30").alias("target"),
     )
     write_table(facts, f"{base}/hechos")
-    return written(spark, f"{base}/hechos")
+    return model, written(spark, f"{base}/hechos")
 
 
 def fit_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the logistic regression and report its test AUC (always refits)."""
-    return fit_and_store(spark, tables_dir).select("modelo", "auc_test", "n_variables", "n_train", "n_test", "target")
-
-
-def _fitted(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
-    base = _model_dir(spark, tables_dir)
-    if not _has_table(spark, f"{base}/hechos"):
-        fit_and_store(spark, tables_dir)
-    return PipelineModel.load(f"{base}/pipeline"), written(spark, f"{base}/hechos")
+    """Train the logistic regression and report its test AUC ."""
+    return fit_and_store(spark, tables_dir)[1].select("modelo", "auc_test", "n_variables", "n_train", "n_test", "target")
 
 
 def model_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, facts = _fitted(spark, tables_dir)
+    _, facts = fit_and_store(spark, tables_dir)
     return facts.select(
         F.round("auc_test", 4).alias("auc_roc_test"),
         F.col("modelo"),
@@ -183,24 +163,22 @@ def model_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every analytic-dataset credit with the stored model; write the scored dataset."""
-    model, facts = _fitted(spark, tables_dir)
-    auc = facts.first()["auc_test"]
+def scored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytic dataset with the probabilities and bands of a model fitted on it, written once."""
     ds = stored_dataset(spark, tables_dir)
+    model, facts = fit_and_store(spark, tables_dir, ds)
+    auc = facts.first()["auc_test"]
     scored = m.score_columns(m.predict_probability(model, ds), auc)
     path = output_dir(spark, tables_dir, "dataset_con_scores")
     write_table(scored, path)
-    return written(spark, path).select(
-        "credito_id", "prob_mora", "prob_mora_pct", "banda_riesgo", "score_riesgo", "accion_recomendada", "modelo_auc"
-    )
+    return written(spark, path)
 
 
-def scored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = output_dir(spark, tables_dir, "dataset_con_scores")
-    if not _has_table(spark, path):
-        score_portfolio(spark, tables_dir)
-    return written(spark, path)
+def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every credit of the analytic dataset with the model fitted on it; write the scored dataset."""
+    return scored_dataset(spark, tables_dir).select(
+        "credito_id", "prob_mora", "prob_mora_pct", "banda_riesgo", "score_riesgo", "accion_recomendada", "modelo_auc"
+    )
 
 
 # ------------------------------------------------------------- comparison, CV

@@ -72,9 +72,9 @@ def write_analytic_dataset(spark: SparkSession, tables_dir: str) -> str:
     """
     path = output_dir(spark, tables_dir, "dataset_analitico")
     write_table(dataset(spark, tables_dir), path)
-    summary = _dataset_summary(written(spark, path))
-    write_table(summary, output_dir(spark, tables_dir, "dataset_analitico_resumen"))
-    row = written(spark, output_dir(spark, tables_dir, "dataset_analitico_resumen")).first()
+    summary = output_dir(spark, tables_dir, "dataset_analitico_resumen")
+    write_table(_dataset_summary(written(spark, path)), summary)
+    row = written(spark, summary).first()
     log.info(
         "analytic dataset: %s rows x %s columns, label rate %.4f, %s null cells",
         row["filas"], row["columnas"], row["tasa_mora"] or 0.0, row["nulos_restantes"],

@@ -13,7 +13,8 @@ from loanlens.operators.histogram import equal_width_histogram
 from loanlens.operators.cleaning import clean_pagos
 from loanlens.operators.target import build_target
 from loanlens.plans.common import output_dir, tables, written
-from loanlens.sources.tables import read_table, write_table
+from loanlens.plans.preparation import ingest_raw_tables
+from loanlens.sources.tables import TABLE_NAMES, read_table, write_table
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +58,10 @@ def key_field_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.column_types(spark, tables(spark, tables_dir))
+    """The columns of the raw tables as their typed copies hold them."""
+    base = output_dir(spark, tables_dir, "raw")
+    ingest_raw_tables(spark, tables_dir, out_dir=base)
+    return quality.column_types(spark, {name: written(spark, f"{base}/{name}") for name in TABLE_NAMES})
 
 
 def rci_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 -- uses: _dataset
 , c AS (
     SELECT count(*) FILTER (WHERE mora_30 = 1 AND p >= 0.5) AS tp, count(*) FILTER (WHERE mora_30 = 0 AND p >= 0.5) AS fp,
-           count(*) FILTER (WHERE mora_30 = 1 AND NOT p >= 0.5) AS fn, count(*) FILTER (WHERE mora_30 = 0 AND NOT p >= 0.5) AS tn
+           count(*) FILTER (WHERE mora_30 = 1 AND coalesce(p, 0) < 0.5) AS fn, count(*) FILTER (WHERE mora_30 = 0 AND coalesce(p, 0) < 0.5) AS tn
     FROM baseline
 ),
 m AS (

@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans.common import checkpoint_dir, output_dir, written
+from loanlens.plans.common import checkpoint_dir, maintained_dir, written
 from loanlens.streaming import jobs
 
 
@@ -24,7 +24,7 @@ def _paired_checkpoint(spark: SparkSession, tables_dir: str, name: str, out: str
 
 def event_features_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-borrower features maintained from the event stream (all available input processed)."""
-    out = output_dir(spark, tables_dir, "features_eventos_stream")
+    out = maintained_dir(spark, tables_dir, "features_eventos_stream")
     jobs.event_features_stream(
         spark,
         jobs.stream_source_path(tables_dir, "eventos_app"),
@@ -36,7 +36,7 @@ def event_features_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delinquency_label_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-credit label maintained from the installment stream (all available input processed)."""
-    out = output_dir(spark, tables_dir, "target_stream")
+    out = maintained_dir(spark, tables_dir, "target_stream")
     jobs.delinquency_label_stream(
         spark,
         jobs.stream_source_path(tables_dir, "pagos"),

@@ -103,14 +103,16 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a raw CSV export with the declared schema.
 
     ``FAILFAST`` makes a value that does not parse as its declared type fail
-    the job instead of silently turning into null.
+    the job instead of silently turning into null, and a header whose names do
+    not follow the schema fails it too.
     """
     return (
         spark.read.schema(SCHEMAS[name])
         .option("header", True)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
+        .option("timestampNTZFormat", "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSS][.SSS]]")
         .csv(path)
     )
 
