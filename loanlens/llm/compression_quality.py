@@ -73,7 +73,7 @@ def fit_compression(texts: list[str], good: np.ndarray) -> CompressionModel:
     sides = [dictionary([t for t, g, c in zip(raw, good, calibrate, strict=True) if g == side and not c]) for side in (1, 0)]
     model = CompressionModel(*sides)
     if not all(sides):
-        model.intercept = fit_logistic(np.zeros(len(good)), good * 0 + 1 if good.all() else good * 0)[1] if len(good) else 0.0
+        model.intercept = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
         return model
     x = np.array([model.difference(t) for t, c in zip(raw, calibrate, strict=True) if c])
     weights, model.intercept = fit_logistic(x, good[calibrate])

@@ -47,7 +47,7 @@ def labelled_texts(
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-2) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression by Newton's method; a constant rate when one class is absent."""
-    x = x.reshape(len(y), -1).astype(np.float64)
+    x = x.reshape(len(y), x.size // max(len(y), 1)).astype(np.float64)
     if len(y) == 0 or y.min() == y.max():
         rate = (y.sum() + 1.0) / (len(y) + 2.0)
         return np.zeros(x.shape[1]), float(np.log(rate / (1 - rate)))

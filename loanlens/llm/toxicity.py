@@ -198,12 +198,12 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, parts: int = 4, share: flo
     """The tables see all texts; the network only inputs from tables that did not see the text at hand.
 
     It learns the most suspicious window of every text, and some others of texts that
-    are not toxic.  With one class only, or none, the score is the smoothed share of
+    are not toxic.  With one class only, or few texts, the score is the smoothed share of
     toxic texts.
     """
     zero = np.zeros(PLACES, dtype=np.float32)
     if len(toxic) < 2 * parts or toxic.min() == toxic.max():
-        return ToxicityModel(zero, zero, intercept=fit_logistic(np.zeros(len(toxic)), np.asarray(toxic[:1]).repeat(len(toxic)))[1])
+        return ToxicityModel(zero, zero, intercept=float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))))
     places = [word_places(pa.array([t])) for t in texts]
     seen = [(np.unique(p.word), np.unique(p.sequence[p.inside])) for p in places]
     part = np.random.default_rng(9).integers(0, parts, len(texts))
