@@ -2,7 +2,6 @@
 
 from loanlens.functions.columns import (
     ACTIONS,
-    BAND_ORDER,
     RISK_BANDS,
     clip,
     count_if,
@@ -11,12 +10,10 @@ from loanlens.functions.columns import (
     risk_score,
     recommended_action,
     share_if,
-    text_or_nan,
 )
 
 __all__ = [
     "ACTIONS",
-    "BAND_ORDER",
     "RISK_BANDS",
     "clip",
     "count_if",
@@ -25,5 +22,4 @@ __all__ = [
     "risk_score",
     "recommended_action",
     "share_if",
-    "text_or_nan",
 ]

@@ -6,6 +6,8 @@ stays inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ RISK_BANDS = (
     ("Alto", 0.35, 0.60),
 )
 FALLBACK_BAND = "Muy alto"
-BAND_ORDER = ("Bajo", "Medio", "Alto", "Muy alto")
 
 # Recommended action per risk band (text shown to credit analysts).
 ACTIONS = {
@@ -48,17 +49,6 @@ def clip(c: str | Column, lo: float, hi: float) -> Column:
     return F.when(x.isNull(), F.lit(None)).otherwise(F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
-def text_or_nan(c: str | Column) -> Column:
-    """Category as text for label coding: booleans as 'True'/'False', null as 'nan'."""
-    x = col_(c)
-    return F.coalesce(x.cast("string"), F.lit("nan"))
-
-
-def bool_text(c: str | Column) -> Column:
-    x = col_(c)
-    return F.when(x, F.lit("True")).when(~x, F.lit("False"))
-
-
 def risk_band(p: str | Column) -> Column:
     """Band of a probability: inclusive ranges, first match wins, else 'Muy alto'."""
     x = col_(p)
@@ -83,32 +73,20 @@ def recommended_action(band: str | Column) -> Column:
 
 
 def erfc(x: str | Column) -> Column:
-    """Complementary error function, fractional error below 1.2e-7 everywhere.
+    """Complementary error function, which gives the tail of the normal distribution.
 
-    Chebyshev-fitted form from Numerical Recipes (``erfcc``); Spark has no
-    built-in erf, and the p-values of rank tests need the normal tail.
+    Below 2 it is one minus the series of erf whose terms are all positive,
+    from 2 on Laplace's continued fraction, evaluated from its 100th level up.
     """
-    z = F.abs(col_(x))
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * z)
-    coeffs = [
-        -1.26551223,
-        1.00002368,
-        0.37409196,
-        0.09678418,
-        -0.18628806,
-        0.27886807,
-        -1.13520398,
-        1.48851587,
-        -0.82215223,
-        0.17087277,
-    ]
-    poly = F.lit(coeffs[-1])
-    for c in reversed(coeffs[:-1]):
-        poly = F.lit(c) + t * poly
-    ans = t * F.exp(-z * z + poly)
-    return F.when(col_(x) >= 0, ans).otherwise(F.lit(2.0) - ans)
-
-
-def normal_two_sided_p(z: str | Column) -> Column:
-    """Two-sided p-value of a standard normal statistic: erfc(|z| / sqrt 2)."""
-    return erfc(F.abs(col_(z)) / F.lit(2.0**0.5))
+    z = F.abs(col_(x)).cast("double")
+    bell = F.exp(-z * z) / F.lit(math.sqrt(math.pi))
+
+    def add_term(sums: Column, n: Column) -> Column:
+        term = sums["term"] * 2 * z * z / (2 * n + 1)
+        return F.struct(term.alias("term"), (sums["total"] + term).alias("total"))
+
+    first = F.struct(z.alias("term"), z.alias("total"))
+    series = F.aggregate(F.sequence(F.lit(1), F.lit(60)), first, add_term)["total"]
+    fraction = F.aggregate(F.sequence(F.lit(100), F.lit(1)), z, lambda below, level: z + level / 2 / below)
+    tail = F.when(z < 2, 1 - 2 * bell * series).otherwise(bell / fraction)
+    return F.when(col_(x) >= 0, tail).otherwise(2 - tail)

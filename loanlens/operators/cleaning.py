@@ -1,7 +1,6 @@
 """Cleaning of the raw tables: city typos, median imputation, flags, dedup.
 
-All medians are exact (mean of the two middle values for an even count) and
-computed with ``median_values``, which never sorts a whole column in one task.
+All medians are exact (mean of the two middle values for an even count).
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.ranks import median_values
+from loanlens.operators.ranks import exact_medians, long_form
 
 # Whole-value corrections of known city misspellings (stored text -> fixed text).
 CITY_FIXES = {
@@ -23,27 +22,6 @@ AGE_MAX = 80
 RATE_OUTLIER = 0.10
 UNKNOWN_PRODUCT = "Desconocido"
 
-CLEAN_CLIENTES_COLUMNS = [
-    "cliente_id",
-    "email_hash",
-    "fecha_registro",
-    "ciudad",
-    "edad",
-    "genero",
-    "estrato",
-    "nivel_educativo",
-    "ocupacion",
-    "ingreso_mensual_estimado",
-    "canal_adquisicion",
-    "score_externo",
-    "tiene_producto_ahorro",
-    "numero_dependientes",
-    "dispositivo_principal",
-    "score_externo_nulo",
-    "edad_sospechosa",
-]
-
-
 def fix_city(c: Column) -> Column:
     expr = None
     for wrong, right in CITY_FIXES.items():
@@ -55,15 +33,6 @@ def _lit(x: float | None) -> Column:
     return F.lit(x).cast("double")
 
 
-def _lookup(key: Column, table: dict) -> Column:
-    """Value of ``key`` in a small fitted table (null when absent)."""
-    expr = None
-    for k, v in table.items():
-        cond = key == F.lit(k)
-        expr = F.when(cond, _lit(v)) if expr is None else expr.when(cond, _lit(v))
-    return _lit(None) if expr is None else expr
-
-
 def clean_clientes(clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = AGE_MAX) -> DataFrame:
     """Repair borrower rows.
 
@@ -76,23 +45,18 @@ def clean_clientes(clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = A
       the median of the known scores.
     * ``edad_sospechosa`` flags ages outside ``[age_min, age_max]``.
 
-    The medians are fitted first (small aggregate jobs, exact) and applied
-    as constants, so the cleaned table is a single narrow projection.
+    The occupation medians are joined as a table.  The medians of the two
+    columns are fitted first and applied as constants.
     """
-    income = F.col("ingreso_mensual_estimado").cast("double")
-    by_occupation = {
-        k[0]: v
-        for k, v in median_values(
-            clientes.where(F.col("ocupacion").isNotNull()), "ingreso_mensual_estimado", ["ocupacion"]
-        ).items()
-    }
-    filled = F.when(F.col("ocupacion").isNull(), _lit(None)).otherwise(
-        F.coalesce(income, _lookup(F.col("ocupacion"), by_occupation))
+    by_occupation = exact_medians(clientes, "ingreso_mensual_estimado", ["ocupacion"])
+    income = F.coalesce(F.col("ingreso_mensual_estimado").cast("double"), F.col("mediana"))
+    filled = clientes.join(by_occupation, "ocupacion", "left").withColumn(
+        "_ingreso", F.when(F.col("ocupacion").isNotNull(), income)
     )
-    income_median = median_values(clientes.select(filled.alias("x")), "x").get(())
-    score_median = median_values(clientes, "score_externo").get(())
+    columns = exact_medians(long_form(filled, ["_ingreso", "score_externo"]), "value", ["variable"])
+    medians = {r["variable"]: r["mediana"] for r in columns.collect()}
 
-    return clientes.select(
+    return filled.select(
         "cliente_id",
         "email_hash",
         "fecha_registro",
@@ -102,9 +66,9 @@ def clean_clientes(clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = A
         "estrato",
         "nivel_educativo",
         "ocupacion",
-        F.coalesce(filled, _lit(income_median)).alias("ingreso_mensual_estimado"),
+        F.coalesce("_ingreso", _lit(medians.get("_ingreso"))).alias("ingreso_mensual_estimado"),
         "canal_adquisicion",
-        F.coalesce(F.col("score_externo").cast("double"), _lit(score_median)).alias("score_externo"),
+        F.coalesce(F.col("score_externo").cast("double"), _lit(medians.get("score_externo"))).alias("score_externo"),
         "tiene_producto_ahorro",
         "numero_dependientes",
         "dispositivo_principal",
@@ -122,7 +86,8 @@ def clean_creditos(creditos: DataFrame, rate_outlier: float = RATE_OUTLIER) -> D
     constant.
     """
     rci = F.col("relacion_cuota_ingreso")
-    rci_median = median_values(creditos.where(rci >= 0), "relacion_cuota_ingreso").get(())
+    fitted = exact_medians(creditos.where(rci >= 0), "relacion_cuota_ingreso").first()
+    rci_median = fitted["mediana"] if fitted else None
     columns = [
         F.coalesce(F.col("producto_credito"), F.lit(UNKNOWN_PRODUCT)).alias("producto_credito")
         if c == "producto_credito"

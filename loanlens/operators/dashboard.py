@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import clip, risk_band, risk_score
 from loanlens.operators.cleaning import clean_pagos
+from loanlens.operators.target import LABEL_INPUTS
 
 
 def baseline_probability(score: str | Column = "score_interno_originacion") -> Column:
@@ -96,7 +97,7 @@ def band_summary(banded: DataFrame) -> DataFrame:
 
 
 def late_days_by_installment(pagos: DataFrame) -> DataFrame:
-    rows = clean_pagos(pagos).where(F.col("numero_cuota").isNotNull())
+    rows = clean_pagos(pagos.select(*LABEL_INPUTS)).where(F.col("numero_cuota").isNotNull())
     out = rows.groupBy("numero_cuota").agg(
         F.avg("dias_mora").alias("dias_mora_promedio"), F.count(F.lit(1)).alias("n")
     )

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.cleaning import clean_clientes, clean_creditos, clean_pagos
+from loanlens.operators.cleaning import clean_clientes, clean_creditos
 from loanlens.operators.events import CUT_DATE, FEATURE_COLUMNS, event_features
-from loanlens.operators.target import build_target
+from loanlens.operators.target import label_credits
 
 TARGET_COLUMNS = ["mora_30", "max_dias_mora_6m", "pct_pagadas_tiempo", "n_cuotas_con_mora"]
 CLIENT_COLUMNS = [
@@ -35,33 +35,29 @@ CLIENT_COLUMNS = [
 ]
 
 
-def assemble_dataset(
-    creditos_clean: DataFrame,
-    target: DataFrame,
-    clientes_clean: DataFrame,
-    features: DataFrame,
-) -> DataFrame:
-    """Join the cleaned parts into the analytic dataset (44 columns)."""
-    labelled = creditos_clean.join(target.select("credito_id", *TARGET_COLUMNS), "credito_id", "inner")
-    with_client = labelled.join(clientes_clean.select("cliente_id", *CLIENT_COLUMNS), "cliente_id", "left")
-    with_events = with_client.join(features, "cliente_id", "left")
-    filled = with_events.fillna(0, subset=FEATURE_COLUMNS)
-    return filled.select(
-        "credito_id",
-        "cliente_id",
-        *[c for c in creditos_clean.columns if c not in ("credito_id", "cliente_id")],
-        *TARGET_COLUMNS,
-        *CLIENT_COLUMNS,
-        *FEATURE_COLUMNS,
+def with_borrower_columns(creditos: DataFrame, clientes_clean: DataFrame, features: DataFrame) -> DataFrame:
+    """Credits with the attributes and event features of their borrower; missing features are 0."""
+    with_client = creditos.join(clientes_clean.select("cliente_id", *CLIENT_COLUMNS), "cliente_id", "left")
+    filled = with_client.join(features, "cliente_id", "left").fillna(0, subset=FEATURE_COLUMNS)
+    rest = [c for c in creditos.columns if c not in ("credito_id", "cliente_id")]
+    return filled.select("credito_id", "cliente_id", *rest, *CLIENT_COLUMNS, *FEATURE_COLUMNS)
+
+
+def build_unlabelled_credits(tables: dict[str, DataFrame], cut: dt.datetime = CUT_DATE) -> DataFrame:
+    """Credits without an outcome yet, with the columns of the analytic dataset but the label's."""
+    labelled = label_credits(tables["pagos"]).select("credito_id")
+    return with_borrower_columns(
+        clean_creditos(tables["creditos"]).join(labelled, "credito_id", "left_anti"),
+        clean_clientes(tables["clientes"]),
+        event_features(tables["eventos_app"], cut),
     )
 
 
 def build_analytic_dataset(tables: dict[str, DataFrame], cut: dt.datetime = CUT_DATE) -> DataFrame:
     """Clean the four raw tables, label credits, build features and join them."""
-    target = build_target(clean_pagos(tables["pagos"]))
-    return assemble_dataset(
-        clean_creditos(tables["creditos"]),
-        target,
+    label = label_credits(tables["pagos"]).select("credito_id", *TARGET_COLUMNS)
+    return with_borrower_columns(
+        clean_creditos(tables["creditos"]).join(label, "credito_id", "inner"),
         clean_clientes(tables["clientes"]),
         event_features(tables["eventos_app"], cut),
     )

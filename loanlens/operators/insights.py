@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import count_if, share_if
 from loanlens.operators.cleaning import clean_pagos
+from loanlens.operators.target import LABEL_INPUTS
 from loanlens.operators.ranks import long_form, mann_whitney
 
 FACTOR_VARIABLES = [
@@ -124,7 +125,7 @@ def critical_segment_rate(dataset: DataFrame, canal: str = "Aliado", producto: s
 
 def installment_evolution(pagos: DataFrame, max_installment: int = 12) -> DataFrame:
     """Behaviour per installment number over deduplicated installments."""
-    rows = clean_pagos(pagos).where(F.col("numero_cuota") <= max_installment)
+    rows = clean_pagos(pagos.select(*LABEL_INPUTS)).where(F.col("numero_cuota") <= max_installment)
     out = rows.groupBy("numero_cuota").agg(
         share_if(F.col("dias_mora") > 30).alias("pct_mora_30"),
         share_if(F.col("estado_pago") == "Pagado").alias("pct_pagado"),

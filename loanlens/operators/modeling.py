@@ -8,7 +8,7 @@ any table with a narrow, shuffle-free map.
 
 The fitted statistics are one number per model input and one code per
 category value; they are gathered on the driver like any Spark ML model's
-parameters (the category vocabulary is size-checked).
+parameters.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.columns import count_if, risk_band, risk_score, recommended_action
-from loanlens.operators.ranks import auc_by_rank, exact_medians, long_form, value_ranks
+from loanlens.operators.ranks import auc_by_rank, counted_medians, exact_medians, long_form
 
 NUMERIC_INPUTS = [
     "monto_credito",
@@ -67,7 +67,6 @@ TARGET_TEXT = "mora_30 (mora > 30 días en primeras 6 cuotas)"
 LOGISTIC_NAME = "Regresión Logística"
 FOREST_NAME = "Random Forest"
 MISSING_CATEGORY = "Desconocido"
-MAX_CATEGORY_CODES = 100_000
 
 
 # ---------------------------------------------------------------- coding
@@ -93,43 +92,39 @@ def label_encoding(dataset: DataFrame, columns: list[str] = CATEGORICAL_INPUTS)
     return counts.select("variable", "valor", (F.dense_rank().over(w) - 1).cast("int").alias("codigo"), "n")
 
 
-def collect_codes(codes: DataFrame) -> dict[str, dict[str, int]]:
-    """Category vocabulary as a driver-side dict (bounded: raises past MAX_CATEGORY_CODES)."""
-    rows = codes.select("variable", "valor", "codigo").limit(MAX_CATEGORY_CODES + 1).collect()
-    if len(rows) > MAX_CATEGORY_CODES:
-        raise ValueError(f"more than {MAX_CATEGORY_CODES} category values; not a categorical input")
-    out: dict[str, dict[str, int]] = {}
-    for r in rows:
-        out.setdefault(r["variable"], {})[r["valor"]] = int(r["codigo"])
-    return out
+def collect_codes(codes: DataFrame) -> dict[str, list[str]]:
+    """The texts of every categorical input in the order of their codes, as model parameters."""
+    texts = codes.groupBy("variable").agg(F.sort_array(F.collect_list(F.struct("codigo", "valor"))).alias("v"))
+    return {r["variable"]: [v["valor"] for v in r["v"]] for r in texts.collect()}
 
 
-def _sql_str(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def coding_stages(df: DataFrame, codes: dict[str, list[str]], null_text: str = "nan") -> list:
+    """Stages that add the code of each categorical input ``c`` as ``_codigo_c``; see ``_code_sql``."""
 
+    def text(c: str) -> str:
+        # A boolean is coded as 'True' or 'False'.
+        value = f"CAST(`{c}` AS STRING)"
+        return f"initcap({value})" if isinstance(df.schema[c].dataType, T.BooleanType) else value
 
-def _text_sql(name: str, boolean: bool, null_text: str) -> str:
-    if boolean:
-        return f"CASE WHEN `{name}` THEN 'True' WHEN NOT `{name}` THEN 'False' ELSE {_sql_str(null_text)} END"
-    return f"coalesce(CAST(`{name}` AS STRING), {_sql_str(null_text)})"
+    texts = ", ".join(f"coalesce({text(c)}, '{null_text}') AS `_texto_{c}`" for c in CATEGORICAL_INPUTS)
+    indexer = StringIndexerModel.from_arrays_of_labels(
+        [codes.get(c) or [""] for c in CATEGORICAL_INPUTS],
+        inputCols=[f"_texto_{c}" for c in CATEGORICAL_INPUTS],
+        outputCols=[f"_codigo_{c}" for c in CATEGORICAL_INPUTS],
+        handleInvalid="keep",
+    )
+    return [SQLTransformer(statement=f"SELECT *, {texts} FROM __THIS__"), indexer]
 
 
-def _code_sql(name: str, boolean: bool, codes: dict[str, int], null_text: str) -> str:
-    pairs = ", ".join(f"{_sql_str(k)}, {float(v)}D" for k, v in sorted(codes.items()))
-    lookup = f"element_at(map({pairs}), {_text_sql(name, boolean, null_text)})" if pairs else "NULL"
-    return f"coalesce({lookup}, 0D)"
+def _code_sql(name: str, codes: dict[str, list[str]]) -> str:
+    """Code of a categorical input after ``coding_stages``; unseen text, indexed past the end, is 0."""
+    return f"IF(`_codigo_{name}` < {len(codes.get(name, []))}, `_codigo_{name}`, 0D)"
 
 
-def encode_categoricals(df: DataFrame, codes: dict[str, dict[str, int]], null_text: str = "nan") -> DataFrame:
+def encode_categoricals(df: DataFrame, codes: dict[str, list[str]], null_text: str = "nan") -> DataFrame:
     """Replace each categorical input by its code (unseen text -> 0) as DOUBLE."""
-    exprs = []
-    for c in df.columns:
-        if c in CATEGORICAL_INPUTS:
-            boolean = isinstance(df.schema[c].dataType, T.BooleanType)
-            exprs.append(F.expr(_code_sql(c, boolean, codes.get(c, {}), null_text)).alias(c))
-        else:
-            exprs.append(F.col(c))
-    return df.select(*exprs)
+    coded = PipelineModel(coding_stages(df, codes, null_text)).transform(df)
+    return coded.select(*[F.expr(_code_sql(c, codes)).alias(c) if c in CATEGORICAL_INPUTS else F.col(c) for c in df.columns])
 
 
 # ---------------------------------------------------------------- statistics
@@ -145,7 +140,7 @@ def feature_medians(dataset: DataFrame) -> DataFrame:
     numeric = input_medians(dataset, NUMERIC_INPUTS)
     # The median code of a category over all rows is the median of the
     # coding table's codes weighted by how many rows hold each value.
-    categorical = exact_medians(label_encoding(dataset), "codigo", ["variable"], weight="n")
+    categorical = counted_medians(label_encoding(dataset), "codigo", "n", ["variable"])
     names = dataset.sparkSession.createDataFrame([(c,) for c in MODEL_INPUTS], "variable string")
     return names.join(F.broadcast(numeric.unionByName(categorical)), "variable", "left")
 
@@ -175,16 +170,25 @@ def _class_ranks(dataset: DataFrame, seed: int, label: str = LABEL) -> DataFrame
     """Rank of each credit inside its label class in a seeded hash order.
 
     The order depends only on (seed, credito_id), never on row order or
-    partitioning.  Ranks come from ``value_ranks`` (bucketed prefix counts),
-    so no class is sorted in one task.
+    partitioning.  Hashes are spread evenly, so equal slices of their range split
+    a class into equal parts; a rank is the size of the slices before plus the
+    position inside the slice.
     """
-    keyed = dataset.select("credito_id", label, F.xxhash64(F.lit(seed), F.col("credito_id")).alias("_h"))
-    ranks = value_ranks(keyed, "_h", [label]).withColumnRenamed("v", "_h")
-    joined = keyed.join(ranks, [label, "_h"], "inner")
-    # Hash collisions are the only ties; credito_id orders them.
-    tie = F.row_number().over(Window.partitionBy(label, "_h").orderBy("credito_id")) - 1
-    sizes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_n_class"))
-    return joined.select("credito_id", label, (F.col("below") + tie).alias("_rank")).join(sizes, label, "inner")
+    slices = int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = F.xxhash64(F.lit(seed), F.col("credito_id"))
+    keyed = dataset.where(F.col(label).isNotNull()).select("credito_id", label, order.alias("_h"))
+    keyed = keyed.withColumn("_slice", F.floor((F.col("_h") / F.lit(2.0**64) + 0.5) * slices))
+    by_class = Window.partitionBy(label)
+    sizes = keyed.groupBy(label, "_slice").agg(F.count(F.lit(1)).alias("_n")).select(
+        label,
+        "_slice",
+        (F.sum("_n").over(by_class.orderBy("_slice")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(by_class).alias("_n_class"),
+    )
+    inside = F.row_number().over(Window.partitionBy(label, "_slice").orderBy("_h", "credito_id")) - 1
+    # One row per class and slice.
+    ranked = keyed.withColumn("_inside", inside).join(F.broadcast(sizes), [label, "_slice"])
+    return ranked.select("credito_id", label, (F.col("_before") + F.col("_inside")).alias("_rank"), "_n_class")
 
 
 def stratified_split(dataset: DataFrame, seed: int = 42, train_share: float = 0.8, label: str = LABEL) -> DataFrame:
@@ -208,7 +212,8 @@ def class_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """Balanced weight n / (2 n_class) per row (the weights of each class sum to n/2)."""
     sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n_c"))
     total = rows.agg(F.count(F.lit(1)).alias("_n"))
-    weighted = rows.join(sizes, label, "inner").crossJoin(F.broadcast(total))
+    # One row per class.
+    weighted = rows.join(F.broadcast(sizes), label, "inner").crossJoin(F.broadcast(total))
     peso = (F.col("_n") / (F.lit(2.0) * F.col("_n_c"))).alias("peso")
     return weighted.select(*rows.columns, peso)
 
@@ -256,34 +261,21 @@ def standardized_features(dataset: DataFrame, split: DataFrame) -> DataFrame:
     return z.unpivot(["credito_id"], NUMERIC_INPUTS, "variable", "z")
 
 
-def preprocessing_stage(codes: dict[str, dict[str, int]], st: ScalerStats, boolean_cols: set[str]) -> SQLTransformer:
-    """Frozen coding + imputation + standardisation as one SQL stage."""
-    parts = []
-    for c in MODEL_INPUTS:
-        if c in CATEGORICAL_INPUTS:
-            raw = _code_sql(c, c in boolean_cols, codes.get(c, {}), "nan")
-            parts.append(f"(({raw}) - {_num(st.means[c])}) / {_num(st.stds[c])} AS `_z_{c}`")
-        else:
-            parts.append(f"{_z_sql(c, st)} AS `_z_{c}`")
-    return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
+def preprocessing_stages(df: DataFrame, codes: dict[str, list[str]], st: ScalerStats) -> list:
+    """Frozen coding, imputation and standardisation of the inputs into ``features``."""
+    numeric = [f"{_z_sql(c, st)} AS `_z_{c}`" for c in NUMERIC_INPUTS]
+    coded = [f"({_code_sql(c, codes)} - {_num(st.means[c])}) / {_num(st.stds[c])} AS `_z_{c}`" for c in CATEGORICAL_INPUTS]
+    return [
+        *coding_stages(df, codes),
+        SQLTransformer(statement="SELECT *, " + ", ".join(numeric + coded) + " FROM __THIS__"),
+        VectorAssembler(inputCols=[f"_z_{c}" for c in MODEL_INPUTS], outputCol="features"),
+    ]
 
 
 # ---------------------------------------------------------------- fitting
 
 
-@dataclass
-class FittedModel:
-    model: PipelineModel
-    codes: dict[str, dict[str, int]]
-    n_train: int
-    n_test: int
-
-
-def _boolean_inputs(df: DataFrame) -> set[str]:
-    return {c for c in CATEGORICAL_INPUTS if isinstance(df.schema[c].dataType, T.BooleanType)}
-
-
-def fit_logistic(train: DataFrame, codes: dict[str, dict[str, int]], C: float = 1.0, max_iter: int = 1000) -> PipelineModel:
+def fit_logistic(train: DataFrame, codes: dict[str, list[str]], C: float = 1.0, max_iter: int = 1000) -> PipelineModel:
     """L2 logistic regression with balanced class weights on standardised inputs.
 
     ``regParam = 1 / (C * sum of weights)`` makes Spark's weight-normalised
@@ -294,8 +286,7 @@ def fit_logistic(train: DataFrame, codes: dict[str, dict[str, int]], C: float =
     coded = encode_categoricals(train.select(*MODEL_INPUTS), codes)
     st = fit_scaler(coded, MODEL_INPUTS)
     stages = [
-        preprocessing_stage(codes, st, _boolean_inputs(train)),
-        VectorAssembler(inputCols=[f"_z_{c}" for c in MODEL_INPUTS], outputCol="features"),
+        *preprocessing_stages(train, codes, st),
         LogisticRegression(
             featuresCol="features",
             labelCol=LABEL,
@@ -313,7 +304,7 @@ def fit_logistic(train: DataFrame, codes: dict[str, dict[str, int]], C: float =
 
 def fit_forest(
     train: DataFrame,
-    codes: dict[str, dict[str, int]],
+    codes: dict[str, list[str]],
     medians: dict[str, float | None],
     num_trees: int = 400,
     max_depth: int = 9,
@@ -328,8 +319,7 @@ def fit_forest(
         stds={c: 1.0 for c in MODEL_INPUTS},
     )
     stages = [
-        preprocessing_stage(codes, st, _boolean_inputs(train)),
-        VectorAssembler(inputCols=[f"_z_{c}" for c in MODEL_INPUTS], outputCol="features"),
+        *preprocessing_stages(train, codes, st),
         RandomForestClassifier(
             featuresCol="features",
             labelCol=LABEL,
@@ -428,7 +418,7 @@ def imputed_fields(requests: DataFrame, max_names: int = 5) -> DataFrame:
 
 
 def encode_scoring_inputs(
-    requests: DataFrame, codes: dict[str, dict[str, int]], medians: dict[str, float | None]
+    requests: DataFrame, codes: dict[str, list[str]], medians: dict[str, float | None]
 ) -> DataFrame:
     """Complete model inputs for scoring requests, long form ``(credito_id, variable, valor, imputado)``.
 
@@ -436,18 +426,57 @@ def encode_scoring_inputs(
     null becomes 'Desconocido', then its code; text never seen in training
     codes as 0.
     """
-    cols = []
-    for c in NUMERIC_INPUTS:
-        m = medians.get(c)
-        fill = F.lit(m if m is not None else 0.0)
-        cols.append(F.struct(F.coalesce(F.col(c).cast("double"), fill).alias("valor"), F.col(c).isNull().alias("imputado")).alias(c))
-    for c in CATEGORICAL_INPUTS:
-        boolean = isinstance(requests.schema[c].dataType, T.BooleanType)
-        code = F.expr(_code_sql(c, boolean, codes.get(c, {}), MISSING_CATEGORY))
-        cols.append(F.struct(code.alias("valor"), F.col(c).isNull().alias("imputado")).alias(c))
-    wide = requests.select("credito_id", *cols)
+    missing = [F.col(c).isNull().alias(f"_falta_{c}") for c in MODEL_INPUTS]
+    coded = encode_categoricals(requests.select("credito_id", *MODEL_INPUTS, *missing), codes, MISSING_CATEGORY)
+    values = {c: F.col(c).cast("double") for c in MODEL_INPUTS}
+    values |= {c: F.coalesce(values[c], F.lit(medians.get(c)), F.lit(0.0)) for c in NUMERIC_INPUTS}
+    wide = coded.select(
+        "credito_id", *[F.struct(v.alias("valor"), F.col(f"_falta_{c}").alias("imputado")).alias(c) for c, v in values.items()]
+    )
     long = wide.unpivot(["credito_id"], MODEL_INPUTS, "variable", "_s")
-    return long.select("credito_id", "variable", F.col("_s.valor").alias("valor"), F.col("_s.imputado").alias("imputado"))
+    return long.select("credito_id", "variable", "_s.valor", "_s.imputado")
+
+
+def supplied_inputs(requests: DataFrame, medians: dict[str, float | None]) -> DataFrame:
+    """Requests with missing inputs filled the way ``encode_scoring_inputs`` does, ready for a fitted model."""
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)), F.lit(0.0)) for c in NUMERIC_INPUTS}
+    for c in CATEGORICAL_INPUTS:
+        text = F.col(c).cast("string")
+        filled[c] = F.coalesce(F.initcap(text) if isinstance(requests.schema[c].dataType, T.BooleanType) else text, F.lit(MISSING_CATEGORY))
+    return requests.withColumns(filled)
+
+
+def score_drivers(model: PipelineModel, dataset: DataFrame) -> DataFrame:
+    """Contribution of every input to a credit's log-odds, strongest first.
+
+    A contribution is the logistic coefficient times the standardised input.
+    All of them stand in one row of the scored table, so ranking needs no shuffle.
+    """
+    scored = model.transform(dataset).select(
+        "credito_id", vector_to_array("features").alias("z"), vector_to_array("probability")[1].alias("prob_mora")
+    )
+    weights = model.stages[-1].coefficients.toArray()
+    drivers = F.array(
+        *[F.struct((F.col("z")[i] * float(w)).alias("contribucion"), F.lit(c).alias("variable")) for i, (c, w) in enumerate(zip(MODEL_INPUTS, weights))]
+    )
+    strongest = F.array_sort(F.transform(drivers, lambda d: F.struct((-F.abs(d["contribucion"])).alias("o"), d["variable"].alias("variable"), d["contribucion"].alias("contribucion"))))
+    return scored.select("credito_id", F.posexplode(strongest).alias("place", "d"), "prob_mora").select(
+        "credito_id", (F.col("place") + 1).alias("rango"), "d.variable", "d.contribucion", "prob_mora"
+    )
+
+
+def group_fairness(scored: DataFrame, attributes: tuple[str, ...] = ("genero", "estrato"), rejected: str = "Muy alto") -> DataFrame:
+    """Delinquency and rejection rates per group of each attribute; a null value is a group."""
+    out = (F.col("banda_riesgo") == rejected).cast("int")
+    rows = scored.select("mora_30", out.alias("rechazo"), *[F.col(a).cast("string").alias(a) for a in attributes])
+    long = rows.unpivot(["mora_30", "rechazo"], list(attributes), "atributo", "grupo")
+    return long.groupBy("atributo", "grupo").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("mora_30").alias("tasa_mora"),
+        F.avg("rechazo").alias("tasa_rechazo"),
+        F.avg(F.when(F.col("mora_30") == 0, F.col("rechazo"))).alias("rechazo_sin_mora"),
+        F.avg(F.when(F.col("mora_30") == 1, F.col("rechazo"))).alias("rechazo_con_mora"),
+    )
 
 
 def score_columns(scored: DataFrame, auc: float | None, prob_col: str = "p") -> DataFrame:

@@ -84,6 +84,11 @@ def age_range_check(clientes: DataFrame, age_min: int = 18, age_max: int = 80) -
     )
 
 
+def underage_borrowers(clientes: DataFrame, age_min: int = 18) -> DataFrame:
+    """Borrowers younger than ``age_min``, with age and occupation as recorded."""
+    return clientes.where(F.col("edad") < age_min).select("cliente_id", "edad", "ocupacion")
+
+
 def installment_income_ratio_check(creditos: DataFrame) -> DataFrame:
     rci = F.col("relacion_cuota_ingreso")
     return creditos.agg(
@@ -144,6 +149,18 @@ def column_types(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     return spark.createDataFrame(rows, "tabla string, posicion int, columna string, tipo string")
 
 
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Type, rows and nulls of every column, with one pass over each table."""
+    parts = []
+    for name, df in tables.items():
+        nulls = df.agg(F.count(F.lit(1)).alias("filas"), *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+        columns = F.array(
+            *[F.struct(F.lit(c).alias("columna"), F.lit(t).alias("tipo"), "filas", F.col(c).alias("nulos")) for c, t in df.dtypes]
+        )
+        parts.append(nulls.select(F.lit(name).alias("tabla"), F.inline(columns)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and columns per table."""
     parts = [

@@ -1,7 +1,7 @@
 """Rank statistics without a single-task global sort.
 
-Medians, mid-ranks for the Mann-Whitney test, the ROC AUC and the stratified
-split all need the position of a value among the sorted values of its group.
+Mid-ranks for the Mann-Whitney test and the ROC AUC need the position of a
+value among the sorted values of its group.
 A window ``partitionBy(group).orderBy(value)`` would put a whole group (for a
 global statistic: the whole table) into one task.  Instead ``value_ranks``
 
@@ -26,46 +26,45 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import erfc
 
-DEFAULT_BUCKETS = 64
+#: ``exact_medians`` looks for the median between two approximate quantiles
+#: this far below and above one half, five times their guaranteed error.
+SKETCH_ACCURACY = 20_000
+HALF_WIDTH = 5 / SKETCH_ACCURACY
 
 
 def value_ranks(
     df: DataFrame,
     value: str | Column,
     group_cols: Sequence[str] = (),
-    sums: dict[str, Column] | None = None,
-    weight: str | Column | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = 1000,
+    counts: dict[str, Column] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Distinct non-null values per group with their count and rank start.
 
-    Returns ``(*group_cols, v, n, below, total, *sums)`` where ``n`` is the number of
-    input rows holding ``v`` in the group (or the sum of ``weight`` over
-    them), ``below`` the same for strictly smaller values and ``total`` the
-    group's count.  The offset table behind ``below`` and ``total`` has one
-    row per (group, bucket).  ``sums`` are
-    extra per-value aggregates (e.g. the count of positives) computed in the
-    same pass.
+    Returns ``(*group_cols, v, n, below, total, *counts)`` where ``n`` is the number of
+    input rows holding ``v`` in the group, ``below`` the number of rows with
+    smaller values and ``total`` the group's count.  ``counts`` names conditions
+    whose rows are counted per value in the same pass.  A group is cut into as many
+    buckets as the session has shuffle partitions, unless ``buckets`` is given.
     """
-    group_cols = list(group_cols)
+    group_cols, counts = list(group_cols), counts or {}
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value) if isinstance(value, str) else value
-    w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    values = df.select(*group_cols, v.alias("v"), w.cast("long").alias("_w"), *[F.col(c) for c in _needed(df, sums)])
+    values = df.select(*group_cols, v.alias("v"), *[c.cast("int").alias(name) for name, c in counts.items()])
     values = values.where(F.col("v").isNotNull())
-    extra = [c.alias(name) for name, c in (sums or {}).items()]
-    counts = values.groupBy(*group_cols, "v").agg(F.sum("_w").alias("n"), *extra)
+    per_value = values.groupBy(*group_cols, "v").agg(
+        F.count(F.lit(1)).alias("n"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    )
 
     # Bucket bounds at approximate quantiles of the distinct values: a
     # bounded array per group that spreads the prefix-count work evenly.
     probs = [i / buckets for i in range(1, buckets)] or [0.5]
-    bound = F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), accuracy).alias("bounds")
+    bound = F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), max(1000, 4 * buckets)).alias("bounds")
     if group_cols:
-        bounds = counts.groupBy(*group_cols).agg(bound)
-        placed = counts.join(bounds, group_cols, "left")
+        placed = per_value.join(per_value.groupBy(*group_cols).agg(bound), group_cols, "left")
     else:
         # One row of at most ``buckets`` bounds: a broadcast of fixed size.
-        placed = counts.crossJoin(F.broadcast(counts.agg(bound)))
+        placed = per_value.crossJoin(F.broadcast(per_value.agg(bound)))
     placed = placed.withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v")))).drop("bounds")
 
     per_bucket = placed.groupBy(*group_cols, "bucket").agg(F.sum("n").alias("bucket_n"))
@@ -82,84 +81,62 @@ def value_ranks(
     ranked = placed.withColumn("inside", F.coalesce(F.sum("n").over(w_inside), F.lit(0)))
     ranked = ranked.join(offsets, [*group_cols, "bucket"], "inner")
     return ranked.select(
-        *group_cols,
-        "v",
-        "n",
-        (F.col("offset") + F.col("inside")).alias("below"),
-        "total",
-        *[F.col(name) for name in (sums or {})],
+        *group_cols, "v", "n", (F.col("offset") + F.col("inside")).alias("below"), "total", *counts
     )
 
 
-def _needed(df: DataFrame, sums: dict[str, Column] | None) -> list[str]:
-    """Input columns kept for the extra sums (all of them: the sums may read any)."""
-    return [c for c in df.columns] if sums else []
-
-
-def exact_medians(
-    df: DataFrame,
-    value: str | Column,
-    group_cols: Sequence[str] = (),
-    weight: str | Column | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def exact_medians(df: DataFrame, value: str | Column, group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact median of the non-null values per group (mean of the two middle ones).
 
-    With ``weight`` each row counts that many times.  Returns
-    ``(*group_cols, mediana)``; groups without values are absent.
+    Returns ``(*group_cols, mediana)``; groups without values are absent, and a row
+    whose group key has a null part belongs to no group.
+
+    Two approximate quantiles bracket the median of each group.  A second pass
+    counts the rows below the bracket and the distinct values inside it, and only
+    those few values are sorted.
     """
     group_cols = list(group_cols)
-    ranks = value_ranks(df, value, group_cols, weight=weight, buckets=buckets)
-    lo_k = F.floor((F.col("total") - 1) / 2)
-    hi_k = F.floor(F.col("total") / 2)
-
-    def holds(k: Column) -> Column:
-        return (F.col("below") <= k) & (k < F.col("below") + F.col("n"))
-
-    picked = ranks.where(holds(lo_k) | holds(hi_k)).select(
-        *group_cols,
-        F.when(holds(lo_k), F.col("v").cast("double")).alias("lo_v"),
-        F.when(holds(hi_k), F.col("v").cast("double")).alias("hi_v"),
+    v = F.col(value) if isinstance(value, str) else value
+    values = df.select(*group_cols, v.cast("double").alias("v")).where(F.col("v").isNotNull())
+    around = F.array(F.lit(0.5 - HALF_WIDTH), F.lit(0.5 + HALF_WIDTH))
+    brackets = values.groupBy(*group_cols).agg(
+        F.percentile_approx("v", around, SKETCH_ACCURACY).alias("bracket"), F.count(F.lit(1)).alias("total")
+    )
+    # Without groups the brackets are a single row.
+    placed = values.join(brackets, group_cols) if group_cols else values.crossJoin(F.broadcast(brackets))
+    low, high = F.col("bracket")[0], F.col("bracket")[1]
+    # All values below the bracket count as one, null, which sorts first.
+    per_value = (
+        placed.where(F.col("v") <= high)
+        .groupBy(*group_cols, "total", F.when(F.col("v") >= low, F.col("v")).alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return picked.groupBy(*group_cols).agg(((F.max("lo_v") + F.max("hi_v")) / 2.0).alias("mediana"))
+    upto = Window.partitionBy(*group_cols, "total").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, 0)
+    return _middle_value(per_value.withColumn("upto", F.sum("n").over(upto)), group_cols)
 
 
-MAX_GROUPS = 100_000
+def _middle_value(ranked: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Median per group from values ``v`` with count ``n``, running count ``upto`` and group count ``total``."""
 
-# Largest (approximate) number of distinct values in one group for which
-# Spark's exact ``percentile`` aggregate is used: its buffer is one
-# value -> count map per group, so this bounds the memory of one task.
-MAX_DISTINCT_FOR_PERCENTILE = 200_000
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("upto") - F.col("n") <= position) & (position < F.col("upto")), F.col("v")))
 
+    first, second = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    medians = ranked.groupBy(*group_cols).agg(((at(first) + at(second)) / 2.0).alias("mediana"))
+    return medians.where(F.col("mediana").isNotNull())
 
-def median_values(df: DataFrame, value: str | Column, group_cols: Sequence[str] = ()) -> dict:
-    """Exact medians gathered as fitted statistics: ``{group tuple: median}`` (``{(): m}`` if global).
 
-    Used where a median parameterises a later step (imputation); the
-    number of groups is checked so that only bounded statistics travel.
-    A first small job measures the widest group; when every group has few
-    distinct values the built-in exact ``percentile`` answers in one
-    aggregation, otherwise the bucketed ranks of ``exact_medians`` do.
-    Rows whose group key has a null part belong to no group.
-    """
-    group_cols = list(group_cols)
-    v = F.col(value) if isinstance(value, str) else value
-    values = df.select(*group_cols, v.cast("double").alias("v")).where(F.col("v").isNotNull())
-    for c in group_cols:
-        values = values.where(F.col(c).isNotNull())
-    if group_cols:
-        per_group = values.groupBy(*group_cols).agg(F.approx_count_distinct("v").alias("d"))
-        n_groups, widest = per_group.agg(F.count(F.lit(1)), F.max("d")).first()
-    else:
-        n_groups, widest = 1, values.agg(F.approx_count_distinct("v")).first()[0]
-    if n_groups > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; medians are not a bounded statistic here")
-    if (widest or 0) <= MAX_DISTINCT_FOR_PERCENTILE:
-        found = values.groupBy(*group_cols).agg(F.percentile("v", 0.5).alias("mediana"))
-    else:
-        found = exact_medians(values, "v", group_cols)
-    rows = found.collect()
-    return {tuple(r[c] for c in group_cols): r["mediana"] for r in rows}
+def counted_medians(counts: DataFrame, value: str, count: str, group_cols: Sequence[str]) -> DataFrame:
+    """``exact_medians`` of a table that holds each distinct value once, with its number of rows."""
+    group = Window.partitionBy(*group_cols)
+    ranked = counts.select(
+        *group_cols,
+        F.col(value).cast("double").alias("v"),
+        F.col(count).alias("n"),
+        F.sum(count).over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+        F.sum(count).over(group).alias("total"),
+    )
+    return _middle_value(ranked, group_cols)
 
 
 def long_form(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str] = ()) -> DataFrame:
@@ -172,7 +149,7 @@ def mann_whitney(
     df: DataFrame,
     label_col: str,
     columns: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Two-sided Mann-Whitney test of each column between label 0 and label 1.
 
@@ -185,7 +162,7 @@ def mann_whitney(
         long,
         "value",
         ["variable"],
-        sums={"n1": F.count(F.when(F.col(label_col) == 1, F.lit(1)))},
+        counts={"n1": F.col(label_col) == 1},
         buckets=buckets,
     )
     mid = F.col("below") + (F.col("n") + 1) / 2.0
@@ -229,7 +206,7 @@ def normal_two_sided_p_signed(z: Column) -> Column:
     return erfc(z / F.lit(2.0**0.5))
 
 
-def auc_by_rank(df: DataFrame, score_col: str, label_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def auc_by_rank(df: DataFrame, score_col: str, label_col: str, buckets: int | None = None) -> DataFrame:
     """ROC AUC of ``score_col`` against a 0/1 label, ties counted one half.
 
     AUC = U / (n_pos n_neg) with U the Mann-Whitney statistic of the
@@ -239,7 +216,7 @@ def auc_by_rank(df: DataFrame, score_col: str, label_col: str, buckets: int = DE
     ranks = value_ranks(
         data,
         F.col(score_col).cast("double"),
-        sums={"n1": F.count(F.when(F.col(label_col) == 1, F.lit(1)))},
+        counts={"n1": F.col(label_col) == 1},
         buckets=buckets,
     )
     mid = F.col("below") + (F.col("n") + 1) / 2.0
@@ -261,6 +238,7 @@ def auc_by_rank(df: DataFrame, score_col: str, label_col: str, buckets: int = DE
 __all__ = [
     "value_ranks",
     "exact_medians",
+    "counted_medians",
     "long_form",
     "mann_whitney",
     "auc_by_rank",

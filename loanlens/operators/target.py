@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import count_if, share_if
+from loanlens.operators.cleaning import clean_pagos
 
 HORIZON = 6
 MIN_OBSERVED = 3
 LATE_DAYS = 30
+#: What deduplication and label need of an installment record.
+LABEL_INPUTS = ["credito_id", "numero_cuota", "pago_id", "valor_pagado", "dias_mora", "estado_pago"]
 
 
 def build_target(
@@ -43,6 +46,11 @@ def build_target(
     )
 
 
+def label_credits(pagos: DataFrame) -> DataFrame:
+    """``build_target`` on raw installment records, of which only the columns it needs are read."""
+    return build_target(clean_pagos(pagos.select(*LABEL_INPUTS)))
+
+
 def raw_delinquency_label(
     pagos: DataFrame,
     horizon: int = HORIZON,

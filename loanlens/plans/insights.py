@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import insights
 from loanlens.plans.common import dataset, output_dir, written
+from loanlens.plans.model import stored_dataset
 from loanlens.plans.preparation import write_analytic_dataset
 from loanlens.sources.tables import read_table, write_table
 
 
 def factor_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.factor_significance(dataset(spark, tables_dir))
+    return insights.factor_significance(stored_dataset(spark, tables_dir, *insights.FACTOR_VARIABLES, "mora_30"))
 
 
 def group_gap_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import modeling as m
-from loanlens.operators.dashboard import baseline_probability, risk_bands as _risk_bands
+from loanlens.operators.dashboard import band_summary as _band_summary, baseline_probability, risk_bands as _risk_bands
+from loanlens.operators.dataset import build_unlabelled_credits
 from loanlens.operators.ranks import auc_by_rank as _auc_by_rank
-from loanlens.plans.common import dataset, output_dir, written
+from loanlens.plans.common import dataset, output_dir, tables, written
 from loanlens.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -25,10 +27,10 @@ log = logging.getLogger(__name__)
 SEED = 42
 
 
-def stored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The analytic dataset of the tables as they are now, read from a written copy."""
+def stored_dataset(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The analytic dataset (or some columns) of the tables as they are now, read from a written copy."""
     path = output_dir(spark, tables_dir, "dataset_analitico")
-    write_table(dataset(spark, tables_dir), path)
+    write_table(dataset(spark, tables_dir).select(*(columns or "*")), path)
     return written(spark, path)
 
 
@@ -40,7 +42,7 @@ def label_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.feature_medians(dataset(spark, tables_dir))
+    return m.feature_medians(stored_dataset(spark, tables_dir, *m.MODEL_INPUTS))
 
 
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,15 +50,15 @@ def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.stratified_split(dataset(spark, tables_dir), seed=SEED)
+    return m.stratified_split(stored_dataset(spark, tables_dir, "credito_id", "mora_30"), seed=SEED)
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.stratified_folds(dataset(spark, tables_dir), seed=SEED)
+    return m.stratified_folds(stored_dataset(spark, tables_dir, "credito_id", "mora_30"), seed=SEED)
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = m.stratified_split(dataset(spark, tables_dir), seed=SEED)
+    split = m.stratified_split(stored_dataset(spark, tables_dir, "credito_id", "mora_30"), seed=SEED)
     return m.class_weights(split.where(F.col("conjunto") == "train").select("credito_id", "mora_30"))
 
 
@@ -82,7 +84,7 @@ def _baseline(ds: DataFrame) -> DataFrame:
 
 def auc_by_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of the baseline (score-based) probability against the label."""
-    return _auc_by_rank(_baseline(dataset(spark, tables_dir)), "p", "mora_30")
+    return _auc_by_rank(_baseline(stored_dataset(spark, tables_dir, "score_interno_originacion", "mora_30")), "p", "mora_30")
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +122,18 @@ def _fold_rows(spark: SparkSession, tables_dir: str, ds: DataFrame, k: int = 5,
     return written(spark, path)
 
 
-def fit_and_store(spark: SparkSession, tables_dir: str, ds: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Fit the logistic scorer; persist model, codes, medians and facts; return the model and the facts row."""
+@dataclass(frozen=True)
+class FittedRiskModel:
+    """The model, its row of facts, its probabilities of the test credits, and the medians of all labelled credits."""
+
+    model: PipelineModel
+    facts: DataFrame
+    test_probabilities: DataFrame
+    medians: DataFrame
+
+
+def fit_and_store(spark: SparkSession, tables_dir: str, ds: DataFrame | None = None) -> FittedRiskModel:
+    """Fit the logistic scorer; persist model, codes, medians, test probabilities and facts."""
     ds = stored_dataset(spark, tables_dir) if ds is None else ds
     codes_df = m.label_encoding(ds)
     codes = m.collect_codes(codes_df)
@@ -145,17 +157,16 @@ def fit_and_store(spark: SparkSession, tables_dir: str, ds: DataFrame | None = N
         F.lit("mora_30").alias("target"),
     )
     write_table(facts, f"{base}/hechos")
-    return model, written(spark, f"{base}/hechos")
+    return FittedRiskModel(model, written(spark, f"{base}/hechos"), probs, written(spark, f"{base}/medianas"))
 
 
 def fit_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the logistic regression and report its test AUC ."""
-    return fit_and_store(spark, tables_dir)[1].select("modelo", "auc_test", "n_variables", "n_train", "n_test", "target")
+    """Train the logistic regression and report its test AUC."""
+    return fit_and_store(spark, tables_dir).facts.select("modelo", "auc_test", "n_variables", "n_train", "n_test", "target")
 
 
 def model_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, facts = fit_and_store(spark, tables_dir)
-    return facts.select(
+    return fit_and_store(spark, tables_dir).facts.select(
         F.round("auc_test", 4).alias("auc_roc_test"),
         F.col("modelo"),
         F.col("n_variables").cast("int").alias("features"),
@@ -166,9 +177,9 @@ def model_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analytic dataset with the probabilities and bands of a model fitted on it, written once."""
     ds = stored_dataset(spark, tables_dir)
-    model, facts = fit_and_store(spark, tables_dir, ds)
-    auc = facts.first()["auc_test"]
-    scored = m.score_columns(m.predict_probability(model, ds), auc)
+    fitted = fit_and_store(spark, tables_dir, ds)
+    auc = fitted.facts.first()["auc_test"]
+    scored = m.score_columns(m.predict_probability(fitted.model, ds), auc)
     path = output_dir(spark, tables_dir, "dataset_con_scores")
     write_table(scored, path)
     return written(spark, path)
@@ -181,6 +192,49 @@ def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def logistic_classification_report(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Classification report of the fitted logistic regression on its test credits."""
+    return m.classification_report(fit_and_store(spark, tables_dir).test_probabilities, threshold=threshold)
+
+
+def random_forest_classification_report(spark: SparkSession, tables_dir: str, threshold: float = 0.4) -> DataFrame:
+    """Classification report of a random forest on the test credits; missing inputs take training medians."""
+    ds = stored_dataset(spark, tables_dir)
+    train, test = _split_rows(spark, tables_dir, ds)
+    medians = m.collect_medians(m.input_medians(train, m.NUMERIC_INPUTS))
+    forest = m.fit_forest(train, m.collect_codes(m.label_encoding(ds)), medians, seed=SEED)
+    return m.classification_report(m.predict_probability(forest, test), threshold=threshold)
+
+
+def scored_dataset_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credits, delinquency, amount and internal score per risk band of the fitted model."""
+    return _band_summary(scored_dataset(spark, tables_dir))
+
+
+def group_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejections by the fitted model, and delinquency, per gender and per stratum."""
+    return m.group_fairness(scored_dataset(spark, tables_dir))
+
+
+def score_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every input raised or lowered the risk of each labelled credit."""
+    ds = stored_dataset(spark, tables_dir)
+    return m.score_drivers(fit_and_store(spark, tables_dir, ds).model, ds)
+
+
+def score_new_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the credits that have no outcome yet, and name the inputs that had to be filled in."""
+    fitted = fit_and_store(spark, tables_dir)
+    path = output_dir(spark, tables_dir, "creditos_nuevos")
+    write_table(build_unlabelled_credits(tables(spark, tables_dir)), path)
+    new = written(spark, path)
+    supplied = m.supplied_inputs(new, m.collect_medians(fitted.medians))
+    scored = m.score_columns(m.predict_probability(fitted.model, supplied), fitted.facts.first()["auc_test"])
+    return scored.select(
+        "credito_id", "prob_mora", "prob_mora_pct", "banda_riesgo", "score_riesgo", "accion_recomendada", "modelo_auc"
+    ).join(m.imputed_fields(new), "credito_id")
+
+
 # ------------------------------------------------------------- comparison, CV
 
 

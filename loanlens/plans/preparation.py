@@ -8,30 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import cleaning, events, target
 from loanlens.operators.dataset import dataset_summary as _dataset_summary
-from loanlens.operators.quality import row_counts
+from loanlens.operators.quality import column_profile, row_counts
 from loanlens.plans.common import dataset, output_dir, written
 from loanlens.sources.tables import TABLE_NAMES, read_csv_table, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
 
-def ingest_raw_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet", out_dir: str | None = None) -> DataFrame:
+def ingest_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the four raw inputs with declared schemas and write them as typed Parquet tables.
 
-    Nothing is dropped or repaired.  With ``fmt='csv'`` the inputs are CSV
-    exports read in FAILFAST mode, so an unparseable value fails the job.
-    Returns ``(tabla, filas, columnas)`` of the written tables.
+    Nothing is dropped or repaired.  Returns ``(tabla, filas, columnas)`` of the written tables.
     """
     base = out_dir or output_dir(spark, tables_dir, "raw")
     for name in TABLE_NAMES:
-        if fmt == "csv":
-            df = read_csv_table(spark, table_path(tables_dir, name, "csv"), name)
-        else:
-            df = read_table(spark, tables_dir, name)
-        write_table(df, f"{base}/{name}")
+        write_table(read_table(spark, tables_dir, name), f"{base}/{name}")
     return row_counts({name: written(spark, f"{base}/{name}") for name in TABLE_NAMES})
 
 
+def ingest_csv_exports(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read ``<table>.csv`` exports of the four inputs and write them as typed Parquet tables.
+
+    Returns type, rows and nulls of every column of the written tables.
+    """
+    base = out_dir or output_dir(spark, exports_dir, "raw_csv")
+    for name in TABLE_NAMES:
+        write_table(read_csv_table(spark, table_path(exports_dir, name, "csv"), name), f"{base}/{name}")
+    return column_profile({name: written(spark, f"{base}/{name}") for name in TABLE_NAMES})
+
+
 def clean_clientes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_clientes(read_table(spark, tables_dir, "clientes"))
 
@@ -49,7 +54,7 @@ def dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return target.build_target(cleaning.clean_pagos(read_table(spark, tables_dir, "pagos")))
+    return target.label_credits(read_table(spark, tables_dir, "pagos"))
 
 
 def raw_delinquency_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +103,7 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "ingest_raw_tables",
+    "ingest_csv_exports",
     "clean_clientes",
     "clean_creditos",
     "clean_pagos",

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import clip
 from loanlens.operators import quality
 from loanlens.operators.histogram import equal_width_histogram
-from loanlens.operators.cleaning import clean_pagos
-from loanlens.operators.target import build_target
+from loanlens.operators.target import label_credits
 from loanlens.plans.common import output_dir, tables, written
 from loanlens.plans.preparation import ingest_raw_tables
 from loanlens.sources.tables import TABLE_NAMES, read_table, write_table
@@ -41,6 +40,10 @@ def age_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.age_range_check(read_table(spark, tables_dir, "clientes"))
 
 
+def underage_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.underage_borrowers(read_table(spark, tables_dir, "clientes"))
+
+
 def installment_income_ratio_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.installment_income_ratio_check(read_table(spark, tables_dir, "creditos"))
 
@@ -72,7 +75,7 @@ def rci_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credits per label value and their share of all labelled credits."""
-    label = build_target(clean_pagos(read_table(spark, tables_dir, "pagos")))
+    label = label_credits(read_table(spark, tables_dir, "pagos"))
     per_class = label.groupBy("mora_30").agg(F.count(F.lit(1)).alias("n"))
     total = label.agg(F.count(F.lit(1)).alias("_total"))
     return per_class.crossJoin(F.broadcast(total)).select(
@@ -82,7 +85,7 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_days_histogram_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worst delay in the first six installments, 25 bins per label class."""
-    label = build_target(clean_pagos(read_table(spark, tables_dir, "pagos")))
+    label = label_credits(read_table(spark, tables_dir, "pagos"))
     return equal_width_histogram(label, "max_dias_mora_6m", 25, ["mora_30"])
 
 

@@ -8,7 +8,8 @@ carry no zone).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLE_NAMES = ("clientes", "creditos", "pagos", "eventos_app")
@@ -99,28 +100,58 @@ def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}
 
 
+#: Comma-separated text with a header: inner quotes are doubled, a backslash is an
+#: ordinary character, quoted fields may hold line breaks.  An empty field is null and
+#: a quoted empty field is empty text, so the null mark is a character no text holds.
+CSV_DIALECT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "maxCharsPerColumn": -1,
+}
+
+#: How each type is spelt.  Whole numbers may end in '.0', as pandas writes a column that has nulls.
+CSV_SPELLINGS = {
+    "bigint": r"[+-]?[0-9]+(\.0+)?",
+    "int": r"[+-]?[0-9]+(\.0+)?",
+    "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    "boolean": r"(?i)true|false",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+}
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column as its declared type; a value that does not read as one fails the job."""
+    text, kind = F.col(f"`{field.name}`"), field.dataType.simpleString()
+    if kind == "string":
+        return text
+    number = F.regexp_replace(text, r"\.0+$", "") if kind in ("bigint", "int") else text
+    value = F.when(text.rlike(f"^({CSV_SPELLINGS[kind]})$"), number.try_cast(field.dataType))
+    problem = F.concat(F.lit(f"{field.name} is no {kind}: "), text)
+    return F.when(text.isNull(), F.lit(None)).otherwise(F.coalesce(value, F.raise_error(problem).cast(field.dataType))).alias(field.name)
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw CSV export with the declared schema.
+    """Read a CSV export of table ``name``; columns are found by their header names.
 
-    ``FAILFAST`` makes a value that does not parse as its declared type fail
-    the job instead of silently turning into null, and a header whose names do
-    not follow the schema fails it too.
+    A missing column raises ``ValueError``, columns of other names are left out.
     """
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSS][.SSS]]")
-        .csv(path)
-    )
+    texts = spark.read.options(**CSV_DIALECT).csv(path)
+    missing = [c for c in SCHEMAS[name].fieldNames() if c not in texts.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return texts.select(*[_typed(field) for field in SCHEMAS[name].fields])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing what a previous run of the same job wrote."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+        writer.options(header=True, escape='"', nullValue="", emptyValue='""', **exact).csv(path)
     else:
         writer.format(fmt).save(path)

@@ -49,6 +49,7 @@ def _run(query_df: DataFrame, publish, checkpoint: str, available_now: bool, tim
         q.awaitTermination(timeout_s)
         if q.isActive:
             q.stop()
+            raise TimeoutError(f"input was left after {timeout_s} s; a restart from the checkpoint goes on with it")
         if q.exception() is not None:
             raise q.exception()
         return q
@@ -109,12 +110,12 @@ def delinquency_label_stream(
     """
     pagos = _read_stream(spark, source, "pagos", max_files_per_trigger)
     first = pagos.where(F.col("numero_cuota") <= horizon)
-    others = [c for c in SCHEMAS["pagos"].fieldNames() if c not in ("credito_id", "numero_cuota")]
     order = F.struct(
         F.col("valor_pagado").isNotNull().alias("_has_paid"),
         F.coalesce(F.col("valor_pagado"), F.lit(0)).alias("_paid"),
         F.bitwise_not(F.col("pago_id")).alias("_lower_id_first"),
-        *[F.col(c) for c in others],
+        "dias_mora",
+        "estado_pago",
     )
     state = first.groupBy("credito_id", "numero_cuota").agg(F.max(order).alias("_best"))
 

@@ -134,7 +134,8 @@ def test_encode_scoring_inputs_brute_force(spark, sf001):
                     return "True" if v else "False"
                 return str(v)
 
-            want = col.map(lambda v: float(codes.get(c, {}).get(text(v), 0)))
+            places = {t: i for i, t in enumerate(codes[c])}
+            want = col.map(lambda v: float(places.get(text(v), 0)))
         np.testing.assert_allclose(values["valor"].to_numpy(dtype="float64"), want.to_numpy(dtype="float64"))
 
 
