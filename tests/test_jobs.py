@@ -256,7 +256,7 @@ def test_fit_and_score_portfolio(spark, sf001):
 def test_cross_validated_auc(spark, sf001):
     rows = _pdf(model.cross_validated_auc(spark, sf001))
     assert sorted(rows["fold"]) == [0, 1, 2, 3, 4]
-    assert rows["auc"].between(0, 1).all() and rows["auc"].mean() > 0.55
+    assert rows["auc"].between(0.5, 1, inclusive="right").all() and rows["auc"].std(ddof=0) < 0.1
 
 
 def test_forest_importance_and_comparison(spark, sf0001):
@@ -265,6 +265,7 @@ def test_forest_importance_and_comparison(spark, sf0001):
     assert list(top["rango"]) == list(range(1, len(top) + 1))
     assert set(top["variable"]) <= set(m.MODEL_INPUTS)
     assert (top["importancia"].diff().dropna() <= 1e-12).all()
+    # At the smallest size a fold tests under 30 credits, too few to bound its AUC.
     comparison = _pdf(model.compare_risk_models(spark, sf0001)).set_index("modelo")
     assert set(comparison.index) == {m.LOGISTIC_NAME, m.FOREST_NAME}
     assert comparison["auc_test"].between(0, 1).all() and comparison["cv_std"].ge(0).all()
