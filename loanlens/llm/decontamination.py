@@ -19,7 +19,7 @@ from loanlens.llm.stored import stored
 SHINGLE = 5
 #: Counters of a fingerprint's 64 bits, eight to a long; the sign leaves room for 127 words.
 LANES = [0x0101010101010101 << k if k < 7 else -(1 << 63) | (0x0101010101010101 << 7 & (1 << 63) - 1) for k in range(8)]
-LONG_WINDOW = 127
+PIECE = 127
 
 
 def word_hashes(text: Column) -> Column:
@@ -37,27 +37,25 @@ def shingle_hashes(words: Column) -> Column:
 def fingerprint(words: Column) -> Column:
     """64-bit SimHash: each bit is the majority of that bit over the hashes of ``words``.
 
-    Bit ``8 * j + k`` of all words is counted in byte ``j`` of counter ``k``.  Windows
-    longer than a byte can count are thinned evenly, the same way for equal lengths.
+    Bit ``8 * j + k`` is counted in byte ``j`` of counter ``k``, separately for every piece
+    of as many words as a byte can count; the counts of the pieces add up.
     """
-    step = F.ceil(F.size(words) / F.lit(float(LONG_WINDOW)))
-    used = F.filter(words, lambda w, i: i % step == 0)
-    counters = F.aggregate(
-        used,
-        F.array(*(F.lit(0).cast("long") for _ in range(8))),
-        lambda seen, w: F.array(*(seen[k] + F.shiftrightunsigned(w.bitwiseAND(F.lit(LANES[k])), k) for k in range(8))),
+    pieces = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(PIECE)),
+        lambda first: F.aggregate(
+            F.slice(words, first, F.lit(PIECE)),
+            F.array(*(F.lit(0).cast("long") for _ in range(8))),
+            lambda seen, w: F.array(*(seen[k] + F.shiftrightunsigned(w.bitwiseAND(F.lit(LANES[k])), k) for k in range(8))),
+        ),
     )
-    half = F.size(used) / 2
+    half = F.size(words) / 2
 
     def majority(seen: Column) -> Column:
-        bits = [
-            F.when(F.shiftrightunsigned(seen[k], 8 * j).bitwiseAND(F.lit(255)) > half, F.lit(1 << (8 * j + k) if 8 * j + k < 63 else -(1 << 63))).otherwise(0)
-            for j in range(8)
-            for k in range(8)
-        ]
+        count = lambda j, k: F.aggregate(seen, F.lit(0).cast("long"), lambda n, piece: n + F.shiftrightunsigned(piece[k], 8 * j).bitwiseAND(F.lit(255)))
+        bits = [F.when(count(j, k) > half, F.lit(1 << (8 * j + k) if 8 * j + k < 63 else -(1 << 63))).otherwise(0) for j in range(8) for k in range(8)]
         return sum(bits[1:], bits[0].cast("long"))
 
-    return F.element_at(F.transform(F.array(counters), majority), 1)
+    return F.element_at(F.transform(F.array(pieces), majority), 1)
 
 
 def blocks(print_: Column, radius: int) -> Column:

@@ -70,3 +70,12 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
     assert found == {**{(first + i, i): 1.0 for i in range(4)}, (first + 4, 1): 1.0}
     kept = without_benchmark(table, benchmark)
     assert sorted(r["doc_id"] for r in kept.collect()) == [*range(first), first + 5, first + 6]
+
+
+def test_long_items_are_found_with_a_word_put_in(spark):
+    items = [sentence(200 + i, n) for i, n in enumerate((127, 128, 200, 200, 200, 200, 300, 300))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    halves = [(words[: len(words) // 2], words[len(words) // 2 :]) for words in map(str.split, items)]
+    texts = [" ".join([*a, "added", *b, sentence(300 + i, 20)]) for i, (a, b) in enumerate(halves)]
+    found = contaminated(documents(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(len(items))]
