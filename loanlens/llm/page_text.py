@@ -2,8 +2,9 @@
 
 Words score positive, words of links and tags negative.  One linear scan finds the
 stretch with the highest sum.  The weights of words by the elements around them come
-from pages whose main text is known.  Elements with a negative weight, menus, adverts
-and the like are left out and neither end the stretch nor extend it.
+from pages whose main text is known; they only decide where the stretch lies.  Menus,
+adverts and the like, known by their own tag, class, id or role, are left out and
+neither end the stretch nor extend it.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ BESIDE_NAMES = re.compile(
 )
 #: Elements that run inside a line.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-WORD_SCORE, BESIDE_SCORE, LINK_SCORE, TAG_SCORE = 1.0, -3.0, -0.5, -0.1
+WORD_SCORE, OUTSIDE_SCORE, LINK_SCORE, TAG_SCORE = 1.0, -0.5, -0.5, -0.1
 
 
 def element_names(tag: str, attributes: str) -> tuple[str, bool]:
@@ -95,7 +96,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     begin, span = 0, (0, 0)
     for text, around, block, tags in runs(html or ""):
         score = min((weights.get(name, WORD_SCORE) for name, _ in around), default=WORD_SCORE)
-        beside = score < 0 or any(b for _, b in around)
+        beside = any(b for _, b in around)
         if any(name.split(".")[0] == "a" for name, _ in around):
             score = LINK_SCORE
         total += 0 if beside else TAG_SCORE * tags
@@ -121,18 +122,19 @@ def element_weights(labelled: list[tuple[str, str]]) -> dict[str, float]:
     """Word weights by element, from pages and their known main texts.
 
     An element in which most words are main text keeps the full weight, others less,
-    down to that of an advert.  Texts of under three words prove nothing.
+    down to that of a link.  Texts of under three words prove nothing, nor do those of
+    menus and the like, which are left out anyway.
     """
     inside, outside = Counter(), Counter()
     for html, known in labelled:
         known = " ".join(known.split())
         for text, around, _, _ in runs(html):
             words = unescape(text).split()
-            if len(words) >= 3:
+            if len(words) >= 3 and not any(beside for _, beside in around):
                 for name in {name for name, _ in around} - {"html", "body"}:
                     (inside if " ".join(words) in known else outside)[name] += len(words)
     share = {name: (inside[name] + 1) / (inside[name] + outside[name] + 1) for name in inside | outside}
-    return {name: WORD_SCORE if s >= 0.5 else BESIDE_SCORE * (1 - 2 * s) for name, s in share.items()}
+    return {name: WORD_SCORE if s >= 0.5 else OUTSIDE_SCORE * (1 - 2 * s) for name, s in share.items()}
 
 
 def labelled_pages(pages: DataFrame, documents: DataFrame, most: int = 300, chars: int = 60, max_chars: int = 50_000) -> list[tuple[str, str]]:

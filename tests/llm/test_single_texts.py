@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.compression_quality import fit_compression
 from loanlens.llm.mixing import mix_documents, mixed_sources, word_count
-from loanlens.llm.page_text import main_text
+from loanlens.llm.page_text import element_weights, main_text
 from loanlens.llm.personal_data import mask_personal_data, with_personal_data
 from loanlens.llm.rule_statistics import fit_rules, statistics
 from loanlens.llm.toxicity import fit_toxicity
@@ -65,6 +65,14 @@ def test_main_text_leaves_out_what_stands_beside_it():
     assert main_text('<a href="' * 20_000, {}) and main_text("<p>unclosed", {}) == "unclosed"
 
 
+def test_lists_inside_an_article_stay_where_other_lists_are_menus():
+    story = "<p>The first part of the story.</p>"
+    for menu in ("<nav><ul><li>All our older news</li></ul></nav>", "<div><ul><li>All our older news</li></ul></div>"):
+        weights = element_weights([(f"{menu}<article>{story}</article>", "The first part of the story.")] * 9)
+        page = f"{menu}<article>{story}<ul><li>one red apple</li></ul><p>The end of it.</p></article>"
+        assert main_text(page, weights) == "The first part of the story. one red apple The end of it."
+
+
 def test_statistics_equal_plain_counts():
     texts = [*ODD, "a b c a b c d\nx $ #1\nx $ #1\n\n", "a b a b a b"]
     got = statistics(pa.array(texts, pa.string()))
