@@ -1,7 +1,8 @@
 """The main text of web pages as the highest-scoring stretch of a page.
 
 Words score positive, words of links and tags negative.  One linear scan finds the
-stretch with the highest sum.  The weights of words by the elements around them come
+stretch with the highest sum, which then grows to the whole blocks and ``article``
+elements that it touches, so that links at their edges stay.  The weights of words by the elements around them come
 from pages whose main text is known; they only decide where the stretch lies.  Menus,
 adverts and the like, known by their own tag, class, id or role, are left out and
 neither end the stretch nor extend it.
@@ -47,15 +48,18 @@ def element_names(tag: str, attributes: str) -> tuple[str, bool]:
     return f"{tag}.{names.lower()}" if names else tag, beside
 
 
-def runs(html: str) -> Iterator[tuple[str, tuple[tuple[str, bool], ...], bool, int]]:
-    """Texts between tags with the open elements around them, whether a block begins, and the number of tags before."""
-    at, tags, block = 0, 0, True
+def runs(html: str) -> Iterator[tuple[str, tuple[tuple[str, bool], ...], bool, int, int]]:
+    """Texts between tags with the open elements around them, whether a block begins, and the number of tags before.
+
+    Last comes the number of the outermost ``article`` element around the text, 0 without one.
+    """
+    at, tags, block, articles = 0, 0, True, 0
     open_: list[tuple[str, tuple[str, bool]]] = []
     while True:
         m = TAG.search(html, at)
         text = html[at : m.start() if m else len(html)]
         if text:
-            yield text, tuple(names for _, names in open_), block, tags
+            yield text, tuple(names for _, names in open_), block, tags, articles if any(tag == "article" for tag, _ in open_) else 0
             tags, block = 0, False
         if not m:
             return
@@ -69,7 +73,7 @@ def runs(html: str) -> Iterator[tuple[str, tuple[tuple[str, bool], ...], bool, i
         tag = m.group(3).lower()
         tags += 1
         if tag == "br":
-            yield " ", (), False, 0
+            yield " ", (), False, 0, 0
             continue
         block |= tag not in INLINE
         if m.group(2):
@@ -83,32 +87,44 @@ def runs(html: str) -> Iterator[tuple[str, tuple[tuple[str, bool], ...], bool, i
         elif tag not in VOID and not m.group(4).endswith("/"):
             if tag in ("p", "li", "tr", "td", "th", "option", "dt", "dd") and open_ and open_[-1][0] == tag:
                 open_.pop()
+            articles += tag == "article" and all(outer != "article" for outer, _ in open_)
             open_.append((tag, element_names(tag, m.group(4))))
 
 
+def whole(parts: list[tuple[str, bool, bool, int]], begin: int, end: int) -> tuple[int, int]:
+    """The stretch from ``begin`` to ``end``, grown to the whole articles and blocks that it touches."""
+    touched = {article for _, _, beside, article in parts[begin:end] if article and not beside}
+    inside = [i for i, part in enumerate(parts) if part[3] in touched]
+    if inside:
+        begin, end = min(begin, inside[0]), max(end, inside[-1] + 1)
+    while 0 < begin < end and not parts[begin][1]:
+        begin -= 1
+    while begin < end < len(parts) and not parts[end][1]:
+        end += 1
+    return begin, end
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best stretch, joined by one space; empty if there are none.
 
     Inside the stretch only elements beside the main text are left out.
     """
-    parts: list[tuple[str, bool, bool]] = []
+    parts: list[tuple[str, bool, bool, int]] = []
     best = total = 0.0
     begin, span = 0, (0, 0)
-    for text, around, block, tags in runs(html or ""):
-        score = min((weights.get(name, WORD_SCORE) for name, _ in around), default=WORD_SCORE)
+    for text, around, block, tags, article in runs(html or ""):
+        score = min((weights.get(name, LINK_SCORE if name.split(".")[0] == "a" else WORD_SCORE) for name, _ in around), default=WORD_SCORE)
         beside = any(b for _, b in around)
-        if any(name.split(".")[0] == "a" for name, _ in around):
-            score = LINK_SCORE
         total += 0 if beside else TAG_SCORE * tags
         if total <= 0:
             total, begin = 0.0, len(parts)
-        parts.append((text, block, beside))
+        parts.append((text, block, beside, article))
         total += 0 if beside else score * len(text.split())
         if total > best:
             best, span = total, (begin, len(parts))
     blocks: list[list[str]] = [[]]
     new = False
-    for text, block, beside in parts[slice(*span)]:
+    for text, block, beside, _ in parts[slice(*whole(parts, *span))]:
         new |= block
         if not beside:
             if new:
@@ -128,7 +144,7 @@ def element_weights(labelled: list[tuple[str, str]]) -> dict[str, float]:
     inside, outside = Counter(), Counter()
     for html, known in labelled:
         known = " ".join(known.split())
-        for text, around, _, _ in runs(html):
+        for text, around, *_ in runs(html):
             words = unescape(text).split()
             if len(words) >= 3 and not any(beside for _, beside in around):
                 for name in {name for name, _ in around} - {"html", "body"}:

@@ -73,6 +73,16 @@ def test_lists_inside_an_article_stay_where_other_lists_are_menus():
         assert main_text(page, weights) == "The first part of the story. one red apple The end of it."
 
 
+def test_links_at_the_edges_of_an_article_stay():
+    menu = "<nav><a>Home</a></nav><div><a>Older news</a> <a>Newer news</a></div>"
+    story = "<p>The story goes on and on, as told by <a>another paper</a></p>"
+    page = f"{menu}<article><h1><a>A linked headline</a></h1>{story}<ul><li><a>First source</a><li><a>Second source</a></ul></article><div><a>Go to top</a></div>"
+    assert main_text(page, {}) == "A linked headline The story goes on and on, as told by another paper First source Second source"
+    assert main_text(f"{menu}<div>{story}</div><div><a>Go to top</a></div>", {}) == "The story goes on and on, as told by another paper"
+    known = [(f"<div><h1><a>A linked headline</a></h1>{story}</div>", "A linked headline The story goes on and on, as told by another paper")]
+    assert main_text(f"<div><h1><a>Some other headline</a></h1>{story}</div>", element_weights(known)).startswith("Some other headline The story")
+
+
 def test_statistics_equal_plain_counts():
     texts = [*ODD, "a b c a b c d\nx $ #1\nx $ #1\n\n", "a b a b a b"]
     got = statistics(pa.array(texts, pa.string()))
