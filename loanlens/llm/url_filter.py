@@ -113,12 +113,15 @@ def judged_urls(
 def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame, chars: int = 40) -> DataFrame:
     """Labels of the pages that labelled documents were taken from: their titles are how the texts begin.
 
-    Texts that begin alike share the mean of their labels.
+    The first ``chars`` characters are compared, or all of a shorter title.  Texts that
+    begin alike share the mean of their labels.
     """
-
-    known = documents.select("doc_id", beginning(F.col("text"), chars).alias("begin")).join(labels.where("quality in (0, 1)"), "doc_id")
-    known = stored(known.groupBy("begin").agg(F.avg("quality").alias("label")), "beginnings")
-    return pages.select("page_id", beginning(page_title(F.col("html")), chars).alias("begin")).where("begin != ''").join(known, "begin").groupBy("page_id").agg(F.avg("label").alias("label"))
+    known = documents.select("doc_id", beginning(F.col("text"), chars).alias("whole")).where("whole != ''").join(labels.where("quality in (0, 1)"), "doc_id")
+    known = known.groupBy("whole").agg(F.sum("quality").alias("good"), F.count("*").alias("texts"))
+    starts = F.transform(F.sequence(F.lit(1), F.length("whole")), lambda n: F.substring("whole", F.lit(1), n))
+    known = known.select(F.explode(starts).alias("begin"), "good", "texts").groupBy("begin").agg((F.sum("good") / F.sum("texts")).alias("label"))
+    titles = pages.select("page_id", beginning(page_title(F.col("html")), chars).alias("begin")).where("begin != ''")
+    return titles.join(stored(known, "beginnings"), "begin").groupBy("page_id").agg(F.avg("label").alias("label"))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from loanlens.llm.page_text import element_weights, main_text
 from loanlens.llm.personal_data import mask_personal_data, with_personal_data
 from loanlens.llm.rule_statistics import fit_rules, statistics
 from loanlens.llm.toxicity import fit_toxicity
-from loanlens.llm.url_filter import judged_urls
+from loanlens.llm.url_filter import judged_urls, page_labels
 from tests.llm.rows import ODD, documents, sentence
 
 
@@ -57,6 +57,15 @@ def test_urls_follow_the_longest_rule_then_the_labels(spark):
     assert got[5] == ("net", "", None, "allow") and all(got[i][3] == "block" for i in range(6, 26)) and all(got[i][3] == "allow" for i in range(26, 66))
 
 
+def test_short_titles_label_their_pages(spark):
+    texts = ["Good day.\nA text that goes on for more than forty characters.", "Good day.\nAnother text that goes on for quite some time.", "x" * 50, "y", None, ""]
+    titles = ["Good day.", "Good day. A", "x" * 60, "x" * 39 + "y", "y", "", "Good night."]
+    pages = spark.createDataFrame([(i, f"<title>{t}</title>") for i, t in enumerate(titles)], "page_id long, html string")
+    labels = spark.createDataFrame([(i, int(i in (0, 3))) for i in range(6)], "doc_id long, quality int")
+    got = {r["page_id"]: r["label"] for r in page_labels(pages, documents(spark, texts), labels).collect()}
+    assert got == {0: 0.5, 1: 0.5, 2: 0.0, 4: 1.0}
+
+
 def test_main_text_leaves_out_what_stands_beside_it():
     page = """<title>t</title><nav><a href="/">Home</a></nav><article><h1>A &amp; b</h1><p>First <b>par</b>t<p>next<br>line</p>
     <div class="ad">Buy now</div><p>End.</article><section class="comments"><p>I think so too</p></section><footer>(c)</footer>"""
