@@ -26,8 +26,16 @@ FOLDS, HELD_OUT = 4, 2
 
 
 def dictionary(texts: list[bytes], size: int = 110_000, per_text: int = 4) -> bytes:
-    """A dictionary of the passages that the texts share; their plain content where there is too little to train on."""
-    blocks = [t[i : i + BLOCK] for t in texts for i in range(0, min(len(t), per_text * BLOCK), BLOCK)]
+    """A dictionary of the passages that the texts share; their plain content where there is too little to train on.
+
+    A text of more than ``per_text`` blocks gives that many, spread from its first to its
+    last, so that long texts do not outweigh the others.
+    """
+    blocks = []
+    for t in texts:
+        count = -(-len(t) // BLOCK)
+        used = range(count) if count <= per_text else [k * (count - 1) // (per_text - 1) for k in range(per_text)]
+        blocks += [t[i * BLOCK : (i + 1) * BLOCK] for i in used]
     try:
         return zstandard.train_dictionary(size, blocks).as_bytes()
     except zstandard.ZstdError:
@@ -95,7 +103,7 @@ def compression_scores(documents: DataFrame, model: CompressionModel) -> DataFra
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {key}, score double")
 
 
-def quality_scores(spark: SparkSession, tables_dir: str, per_class: int = 3000, max_chars: int = 6000, threshold: float = 0.7) -> DataFrame:
+def quality_scores(spark: SparkSession, tables_dir: str, per_class: int = 3000, threshold: float = 0.7) -> DataFrame:
     """Scores all documents for quality.
 
     Labels of the held-out fold (crc32 of the id modulo 4 is 2) are never learned
@@ -103,7 +111,7 @@ def quality_scores(spark: SparkSession, tables_dir: str, per_class: int = 3000,
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    texts, good = labelled_texts(documents, labels, "quality", fold(F.col("doc_id"), FOLDS) != HELD_OUT, per_class, max_chars)
+    texts, good = labelled_texts(documents, labels, "quality", fold(F.col("doc_id"), FOLDS) != HELD_OUT, per_class)
     return compression_scores(documents, fit_compression(texts, good)).select(
         "doc_id",
         F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"),

@@ -13,16 +13,16 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_texts(
-    documents: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int, max_chars: int
+    documents: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int, most_chars: int = 25_000_000
 ) -> tuple[list[str], np.ndarray]:
     """Texts and 0/1 labels of at most ``per_class`` documents of each class.
 
     ``learn`` is a condition on ``doc_id`` and picks the rows that may be learned
     from.  The sample takes the smallest hashes of ``doc_id``, so reruns agree and
-    the row order does not matter.  Texts are cut to ``max_chars`` characters here,
-    which bounds what reaches the driver; scoring always reads whole texts.  Rows
-    with a null id, label or text are left out, an id with several labels counts
-    once with its smallest, and a repeated id brings one text.
+    the row order does not matter.  Texts come whole; those that would take their class
+    beyond ``most_chars`` characters are not in the sample, which bounds what reaches
+    the driver.  Rows with a null id, label or text are left out, an id with several
+    labels counts once with its smallest, and a repeated id brings one text.
     """
     known = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -32,15 +32,16 @@ def labelled_texts(
     )
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = known.where("label = 0").orderBy(*order).limit(per_class).unionAll(known.where("label = 1").orderBy(*order).limit(per_class))
-    # At most 2 * per_class small rows, so the broadcast is bounded.
-    rows = (
-        documents.select("doc_id", F.substring("text", 1, max_chars).alias("text"))
-        .where(F.col("text").isNotNull())
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .collect()
-    )
+    # At most 2 * per_class small rows, so the broadcasts are bounded.
+    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    sizes = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max(F.length("text")).alias("chars"))
+    left, fitting = {0: most_chars, 1: most_chars}, []
+    for r in sizes.orderBy(*order).collect():
+        if r.chars <= left[r.label]:
+            left[r.label] -= r.chars
+            fitting.append((r.doc_id, r.label))
+    sample = documents.sparkSession.createDataFrame(fitting, sizes.select("doc_id", "label").schema)
+    rows = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect()
     rows.sort(key=lambda r: r.doc_id)
     return [r.text for r in rows], np.array([r.label for r in rows], dtype=np.int64)
 

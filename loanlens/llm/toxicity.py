@@ -242,9 +242,9 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {key}, score double")
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
+def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
     """Learns from at most ``per_class`` labelled texts of each class outside the held-out fold (crc32 of the id modulo 5 is 0)."""
-    return fit_toxicity(*labelled_texts(documents, labels, "toxic", fold(F.col("doc_id"), FOLDS) != HELD_OUT, per_class, max_chars))
+    return fit_toxicity(*labelled_texts(documents, labels, "toxic", fold(F.col("doc_id"), FOLDS) != HELD_OUT, per_class))
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:

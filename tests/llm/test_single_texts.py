@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm.compression_quality import fit_compression
+from loanlens.llm.compression_quality import dictionary, fit_compression
+from loanlens.llm.labelled import labelled_texts
 from loanlens.llm.mixing import mix_documents, mixed_sources, word_count
 from loanlens.llm.page_text import element_weights, main_text
 from loanlens.llm.personal_data import mask_personal_data, with_personal_data
 from loanlens.llm.rule_statistics import fit_rules, statistics
-from loanlens.llm.toxicity import fit_toxicity
+from loanlens.llm.toxicity import fit_toxicity, toxicity_model
 from loanlens.llm.url_filter import judged_urls, page_labels
 from tests.llm.rows import ODD, documents, sentence
 
@@ -104,6 +105,21 @@ def test_statistics_equal_plain_counts():
         assert tuple(int(got[k][i]) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
 
 
+def test_models_learn_from_whole_texts(spark):
+    # The texts and the marked word are made up for the test.
+    plain = [sentence(i, 5000) for i in range(40)]
+    texts = [t + " vile vile vile" if i % 2 else t for i, t in enumerate(plain)]
+    table = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    sample, toxic = labelled_texts(table, labels, "toxic", F.lit(True), 40)
+    assert sample == texts and toxic.tolist() == [0, 1] * 20
+    few, _ = labelled_texts(table, labels, "toxic", F.lit(True), 40, most_chars=100_000)
+    assert 4 <= len(few) < 10 and set(few) <= set(texts)
+    scores = toxicity_model(table, labels).score(pa.array([sentence(90, 60), sentence(91, 60) + " vile vile vile"]))
+    assert scores[0] < scores[1]
+    assert b"the last words" in dictionary([b"x" * 30_000 + b"the last words"])
+
+
 def test_models_tell_held_out_texts_apart():
     good = [sentence(i, 120) for i in range(160)]
     marked = [t.replace(" ", " vile ", 3) for t in good]
