@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.stored import stored
+from loanlens.llm.stored import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = stored(edges.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("component")), "labels")
     while True:
         around = edges.join(labels.select(F.col("id").alias("b"), "component"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        lower = labels.join(stored(around, "near"), "id").select("id", F.least("component", "near").alias("component"), F.col("component").alias("before"))
-        lower = stored(lower, "labels")
+        lower = stored(labels.join(around, "id").select("id", F.least("component", "near").alias("component"), F.col("component").alias("before")), "labels")
         roots = lower.select(F.col("id").alias("component"), F.col("component").alias("root"))
-        jumped = stored(lower.join(roots, "component").select("id", F.least("component", "root").alias("component"), "before"), "labels")
-        labels = jumped.select("id", "component")
+        jumped = lower.join(roots, "component").select("id", F.least("component", "root").alias("component"), "before")
+        jumped = stored(jumped, "labels")
+        discard(labels, lower)
+        labels = jumped
         if jumped.where("component != before").isEmpty():
-            return labels
+            components = stored(labels.select("id", "component"), "components")
+            discard(labels, edges)
+            return components

@@ -8,7 +8,14 @@ whole signature, and those with enough are confirmed on their full shingle sets.
 
 Groups of copies are never expanded into pairs.  Equal sets are one node.  In two
 passes each document meets one document per posting, and the best of them is
-confirmed; only pairs that the links found so far leave apart are compared after that.
+confirmed.  The first time it is the most typical one, whose coordinate values most
+others share: nearly all of a large group are similar to it.  Only pairs that the
+links found so far leave apart are compared after that.
+
+Such pairs are many where documents come close to the wanted similarity without
+reaching it.  A sketch of each set keeps one parity bit for each of 512 classes of
+shingles.  Two sketches differ in no more bits than their sets differ in shingles, so
+most of these pairs are ruled out, for certain, before their full sets are fetched.
 """
 
 from __future__ import annotations
@@ -22,10 +29,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.stored import stored
+from loanlens.llm.stored import discard, stored
 from loanlens.llm.words import LOWERED, in_one_row, mixed, pieces, span_hashes, split_words, window_hashes
 
 COORDINATES = 64
+#: Parity bits of a sketch, as a power of two.
+SKETCH_POWER = 9
+#: Columns that hold a byte of every coordinate, and those of the sketch, eight bytes each.
+BYTES, PARITIES = ([f"{name}{k}" for k in range(n // 64)] for name, n in (("bytes", 8 * COORDINATES), ("parities", 1 << SKETCH_POWER)))
+#: Most comparisons of one task within a posting.
+COMPARISONS = 50_000_000
 FACTORS = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -57,7 +70,13 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """Size and identity of every document's shingle set, its signature, and the signature cut to a byte a coordinate."""
+    """Size and identity of every document's shingle set, its signature, the signature cut to a byte a coordinate, and its sketch."""
+    bits = 1 << SKETCH_POWER
+
+    def long_lists(rows: np.ndarray) -> pa.ListArray:
+        """Bytes of every row as a list of longs."""
+        longs = np.ascontiguousarray(rows).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(0, longs.size + 1, longs.shape[1], dtype=np.int32), longs.ravel())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches):
@@ -68,14 +87,15 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                 for k, factor in enumerate(FACTORS):
                     lowest[full, k] = np.minimum.reduceat(shingles * factor, offsets[full]) >> np.uint64(32)
             coords = pa.ListArray.from_arrays(np.arange(0, lowest.size + 1, COORDINATES, dtype=np.int32), lowest.view(np.int32).ravel())
-            low = np.ascontiguousarray(mixed(lowest.astype(np.uint64)).astype(np.uint8)).view(np.int64)
-            brief = pa.ListArray.from_arrays(np.arange(0, low.size + 1, COORDINATES // 8, dtype=np.int32), low.ravel())
+            brief = long_lists(mixed(lowest.astype(np.uint64)).astype(np.uint8))
+            places = np.repeat(np.arange(part.num_rows), np.diff(offsets)) * bits + (mixed(shingles) >> np.uint64(64 - SKETCH_POWER)).astype(np.int64)
+            sketch = long_lists(np.packbits(np.bincount(places, minlength=part.num_rows * bits).reshape(-1, bits) & 1, axis=1))
             identity = [pa.array(sums(mixed(shingles ^ np.uint64(salt)), offsets).view(np.int64)) for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(np.diff(offsets).astype(np.int64)), *identity, coords, brief], ["doc_id", "n_shingles", "set_a", "set_b", "coords", "brief"]
+                [part.column(0), pa.array(np.diff(offsets).astype(np.int64)), *identity, coords, brief, sketch], ["doc_id", "n_shingles", "set_a", "set_b", "coords", "brief", "sketch"]
             )
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, coords array<int>, brief array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, coords array<int>, brief array<bigint>, sketch array<bigint>"
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
 
@@ -89,16 +109,27 @@ def full_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(collect, "id bigint, shingles array<bigint>")
 
 
-def agreements(a: Column, b: Column) -> Column:
-    """Number of equal bytes in two arrays of longs."""
-    count = F.lit(COORDINATES)
-    for k in range(COORDINATES // 8):
-        x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
+def place_bit(place: int) -> int:
+    """The bit of a coordinate in the masks below."""
+    return 1 << (8 * (place % 8) + place // 8)
+
+
+def agreements() -> Column:
+    """Mask of the coordinates whose bytes are equal in a row and in the one that it meets."""
+    equal = F.lit(0).cast("long")
+    for k, c in enumerate(BYTES):
+        x = F.col(c).bitwiseXOR(F.col(f"o_{c}"))
         # Folds the bits of every byte into its lowest.
         for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(mask))
-        count = count - F.bit_count(x)
-    return count
+        equal = equal.bitwiseOR(F.shiftleft(x.bitwiseXOR(F.lit(0x0101010101010101)), k))
+    return equal
+
+
+def least_difference() -> Column:
+    """In how many bits the two sketches differ: their sets differ in as many shingles at least."""
+    counts = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"o_{c}"))) for c in PARITIES]
+    return sum(counts[1:], counts[0])
 
 
 def least_agreements(similarity: float, lost: float = 1e-4) -> int:
@@ -111,19 +142,29 @@ def least_agreements(similarity: float, lost: float = 1e-4) -> int:
 
 
 def postings(signed: DataFrame, least: int) -> DataFrame:
-    """(key, id, n, brief) of every document under its rarest coordinate values.
+    """(key, earlier, id, n, posted, typical) and the signature's bytes and sketch of every document under its rarest coordinate values.
 
     Values that no other document has are left out first.  Of the rest, a pair with
     ``least`` agreements shares one even without the ``least - 1`` most frequent.
+    ``posted`` is the mask of the coordinates that the document stands under, ``earlier``
+    that of all coordinates before the posting's own, and ``typical`` how often the
+    document's values occur in all.
     """
     elements = signed.select("doc_id", F.posexplode("coords").alias("place", "value")).select(
-        "doc_id", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("value")).alias("key")
+        "doc_id", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("key")
     )
     times = stored(elements.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "frequencies")
-    shared = elements.join(times, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("keys")).where(F.size("keys") >= least)
-    prefix = F.slice("keys.key", F.lit(1), F.size("keys") - (least - 1))
-    posted = shared.select("doc_id", F.explode(prefix).alias("key"))
-    return posted.join(signed.select("doc_id", F.col("n_shingles").alias("n"), "brief"), "doc_id").withColumnRenamed("doc_id", "id")
+    shared = elements.join(times, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("keys"), F.sum("times").alias("typical")).where(F.size("keys") >= least)
+    bits = [place_bit(k) for k in range(COORDINATES)]
+    signed_long = lambda x: x if x < 1 << 63 else x - (1 << 64)
+    of_place = lambda key, values: F.get(F.array(*(F.lit(signed_long(v)).cast("long") for v in values)), F.shiftrightunsigned(key, 32).cast("int"))
+    keys = F.slice("keys.key", F.lit(1), F.size("keys") - (least - 1))
+    posted = shared.select("doc_id", "typical", keys.alias("keys")).withColumn("posted", F.aggregate("keys", F.lit(0).cast("long"), lambda mask, key: mask.bitwiseOR(of_place(key, bits))))
+    posted = posted.select("doc_id", "typical", "posted", F.explode("keys").alias("key")).withColumn("earlier", of_place(F.col("key"), [b - 1 for b in bits]))
+    longs = [F.get(array, F.lit(k)).alias(c) for array, names in (("brief", BYTES), ("sketch", PARITIES)) for k, c in enumerate(names)]
+    table = stored(posted.join(signed.select("doc_id", F.col("n_shingles").alias("n"), *longs), "doc_id").withColumnRenamed("doc_id", "id"), "postings")
+    discard(times)
+    return table
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -142,9 +183,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     least_size = math.ceil(per_cent / (100 - per_cent)) if per_cent < 100 else 2**62
     nodes = stored(signed.join(classes.where(F.col("n_shingles") >= least_size).select(F.col("id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]), "nodes")
     least = least_agreements(similarity)
-    posted = stored(postings(nodes, least), "postings")
+    posted = postings(nodes, least)
     ids = posted.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(full_sets(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]), words), "sets")
+    discard(nodes)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` whose full sets are similar enough."""
@@ -152,31 +194,50 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
         common = F.size(F.array_intersect("x", "y"))
         return both.where(common * 100 >= per_cent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    close = lambda a, b: (F.col(f"{a}n") * 100 >= F.col(f"{b}n") * per_cent) & (F.col(f"{b}n") * 100 >= F.col(f"{a}n") * per_cent)
+    n, o_n = F.col("n"), F.col("o_n")
+    equal = agreements()
+    possible = (
+        (n * 100 >= o_n * per_cent)
+        & (o_n * 100 >= n * per_cent)
+        & (least_difference() * (100 + per_cent) <= (n + o_n) * (100 - per_cent))
+        & (F.bit_count(equal) >= least)
+    )
+    carried = ["id", "n", *BYTES, *PARITIES, "posted", "component"]
     grouped = posted.withColumn("component", F.col("id"))
-    links = None
+    links = labels = None
     for turn in range(3):
         if turn < 2:
-            # Another member leads every posting each time.
-            leader = F.min(F.struct(F.xxhash64("key", "id", F.lit(turn)).alias("order"), "id", "n", "brief", "component"))
-            leaders = stored(grouped.groupBy("key").agg(leader.alias("o"), F.count("*").alias("members")).where("members > 1").select("key", "o"), "leaders")
-            met = grouped.join(leaders, "key").select("id", "n", "brief", "component", F.col("o.id").alias("o_id"), F.col("o.n").alias("o_n"), F.col("o.brief").alias("o_brief"), F.col("o.component").alias("o_component"))
-            met = met.where((F.col("component") != F.col("o_component")) & close("", "o_")).withColumn("equal", agreements(F.col("brief"), F.col("o_brief")))
-            best = met.where(F.col("equal") >= least).groupBy("id").agg(F.max(F.struct("equal", "o_id")).alias("best"))
-            pairs = best.select(F.col("id").alias("a"), F.col("best.o_id").alias("b"))
+            # The most typical member leads a posting, then any other.
+            order = (-F.col("typical"), F.xxhash64("id")) if turn == 0 else (F.xxhash64("key", "id"),)
+            leader = F.min_by(F.struct(*carried), F.struct(*order))
+            leaders = stored(grouped.groupBy("key").agg(leader.alias("o"), F.count("*").alias("members")).where("members > 1").select("key", *(F.col(f"o.{c}").alias(f"o_{c}") for c in carried)), "leaders")
+            met = grouped.join(leaders, "key").where((F.col("component") != F.col("o_component")) & possible)
+            best = met.groupBy("id").agg(F.max(F.struct(F.bit_count(equal), "o_id")).alias("best"))
+            used, pairs = [leaders], best.select(F.col("id").alias("a"), F.col("best.o_id").alias("b"))
         else:
-            # The members of a posting's components are compared with those of others only.
-            apart = stored(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key"), "apart")
+            # Members of a posting's largest component are compared with those of others only.
+            sizes = grouped.groupBy("key", "component").agg(F.count("*").alias("members"))
+            most = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("most"))
+            tasks = F.ceil(F.col("all") * (F.col("all") - F.col("most")) / COMPARISONS).cast("int")
+            apart = stored(most.where("most < all").select("key", "main", tasks.alias("tasks")), "apart")
             left = stored(grouped.join(apart, "key"), "left")
-            other = left.select("key", *(F.col(c).alias(f"o_{c}") for c in ("id", "n", "brief", "component")))
-            condition = (left["key"] == other["key"]) & (F.col("component") < F.col("o_component")) & close("", "o_") & (agreements(F.col("brief"), F.col("o_brief")) >= least)
-            pairs = left.join(other, condition).select(F.col("id").alias("a"), F.col("o_id").alias("b")).distinct()
-        new = stored(confirmed(stored(pairs, "pairs")), "links")
+            few = left.where("component != main").withColumn("task", F.pmod(F.xxhash64("id"), "tasks").cast("int"))
+            other = left.select(F.col("key").alias("o_key"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("o_task"), *(F.col(c).alias(f"o_{c}") for c in carried))
+            once = (F.col("o_component") == F.col("main")) | (F.col("component") < F.col("o_component"))
+            # A pair counts where it first agrees.  Equal bytes of unequal values may come before, so the second place counts too.
+            shared = equal.bitwiseAND(F.col("posted")).bitwiseAND(F.col("o_posted"))
+            first = F.bit_count(shared.bitwiseAND(F.col("earlier"))) <= 1
+            pairs = few.join(other, (F.col("key") == F.col("o_key")) & (F.col("task") == F.col("o_task")) & once & possible & first)
+            used, pairs = [apart, left], pairs.select(F.col("id").alias("a"), F.col("o_id").alias("b")).distinct()
+        pairs = stored(pairs, "pairs")
+        new = stored(confirmed(pairs), "links")
         links = new if links is None else links.unionAll(new)
-        labels = connected_components(links)
-        grouped = posted.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        grouped = stored(grouped, "grouped") if turn < 2 else grouped
+        before, labels = labels, connected_components(links)
+        discard(*used, pairs, *([] if before is None else [before, grouped]))
+        if turn < 2:
+            grouped = stored(posted.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
 
+    discard(posted, sets)
     members = stored(classes.join(labels, "id", "left").select(*identity, F.coalesce("component", "id").alias("component_id")), "members")
     return (
         signed.select("doc_id", *identity)

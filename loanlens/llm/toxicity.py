@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.labelled import fit_logistic, fold, labelled_texts, sigmoid
+from loanlens.llm.labelled import fit_logistic, fitted_in_task, fold, labelled_sample, sigmoid
 from loanlens.llm.words import LOWERED, pieces, span_hashes, split_words
 
 WINDOW, STEP, HIDDEN, INPUTS = 64, 48, 8, 4
@@ -244,7 +244,7 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
     """Learns from at most ``per_class`` labelled texts of each class outside the held-out fold (crc32 of the id modulo 5 is 0)."""
-    return fit_toxicity(*labelled_texts(documents, labels, "toxic", fold(F.col("doc_id"), FOLDS) != HELD_OUT, per_class))
+    return fitted_in_task(labelled_sample(documents, labels, "toxic", fold(F.col("doc_id"), FOLDS) != HELD_OUT, per_class), fit_toxicity)
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
