@@ -6,11 +6,11 @@ coordinate values only: so many that a partner with enough agreements must stand
 under one of them as well.  Pairs from the postings count their agreements over the
 whole signature, and those with enough are confirmed on their full shingle sets.
 
-Groups of copies are never expanded into pairs.  Equal sets are one node.  In two
-passes each document meets one document per posting, and the best of them is
-confirmed.  The first time it is the most typical one, whose coordinate values most
-others share: nearly all of a large group are similar to it.  Only pairs that the
-links found so far leave apart are compared after that.
+Groups of copies are never expanded into pairs.  Equal sets are one node.  First, each
+document meets two documents per posting, and the best ones are confirmed.  One of the
+two is the most typical, whose coordinate values most others share: nearly all of a
+large group are similar to it.  Only pairs that these links leave apart are compared
+after that.
 
 Such pairs are many where documents come close to the wanted similarity without
 reaching it.  A sketch of each set keeps one parity bit for each of 512 classes of
@@ -184,15 +184,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     nodes = stored(signed.join(classes.where(F.col("n_shingles") >= least_size).select(F.col("id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]), "nodes")
     least = least_agreements(similarity)
     posted = postings(nodes, least)
-    ids = posted.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(full_sets(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]), words), "sets")
     discard(nodes)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Pairs ``a``, ``b`` whose full sets are similar enough."""
+    def links(pairs: DataFrame) -> DataFrame:
+        """Pairs ``a``, ``b`` whose full sets are similar enough; only texts of documents in a pair are read again."""
+        pairs = stored(pairs, "pairs")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = stored(full_sets(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]), words), "sets")
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         common = F.size(F.array_intersect("x", "y"))
-        return both.where(common * 100 >= per_cent * (F.size("x") + F.size("y") - common)).select("a", "b")
+        found = stored(both.where(common * 100 >= per_cent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+        discard(pairs, sets)
+        return found
 
     n, o_n = F.col("n"), F.col("o_n")
     equal = agreements()
@@ -202,42 +205,39 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
         & (least_difference() * (100 + per_cent) <= (n + o_n) * (100 - per_cent))
         & (F.bit_count(equal) >= least)
     )
-    carried = ["id", "n", *BYTES, *PARITIES, "posted", "component"]
-    grouped = posted.withColumn("component", F.col("id"))
-    links = labels = None
-    for turn in range(3):
-        if turn < 2:
-            # The most typical member leads a posting, then any other.
-            order = (-F.col("typical"), F.xxhash64("id")) if turn == 0 else (F.xxhash64("key", "id"),)
-            leader = F.min_by(F.struct(*carried), F.struct(*order))
-            leaders = stored(grouped.groupBy("key").agg(leader.alias("o"), F.count("*").alias("members")).where("members > 1").select("key", *(F.col(f"o.{c}").alias(f"o_{c}") for c in carried)), "leaders")
-            met = grouped.join(leaders, "key").where((F.col("component") != F.col("o_component")) & possible)
-            best = met.groupBy("id").agg(F.max(F.struct(F.bit_count(equal), "o_id")).alias("best"))
-            used, pairs = [leaders], best.select(F.col("id").alias("a"), F.col("best.o_id").alias("b"))
-        else:
-            # Members of a posting's largest component are compared with those of others only.
-            sizes = grouped.groupBy("key", "component").agg(F.count("*").alias("members"))
-            most = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("most"))
-            tasks = F.ceil(F.col("all") * (F.col("all") - F.col("most")) / COMPARISONS).cast("int")
-            apart = stored(most.where("most < all").select("key", "main", tasks.alias("tasks")), "apart")
-            left = stored(grouped.join(apart, "key"), "left")
-            few = left.where("component != main").withColumn("task", F.pmod(F.xxhash64("id"), "tasks").cast("int"))
-            other = left.select(F.col("key").alias("o_key"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("o_task"), *(F.col(c).alias(f"o_{c}") for c in carried))
-            once = (F.col("o_component") == F.col("main")) | (F.col("component") < F.col("o_component"))
-            # A pair counts where it first agrees.  Equal bytes of unequal values may come before, so the second place counts too.
-            shared = equal.bitwiseAND(F.col("posted")).bitwiseAND(F.col("o_posted"))
-            first = F.bit_count(shared.bitwiseAND(F.col("earlier"))) <= 1
-            pairs = few.join(other, (F.col("key") == F.col("o_key")) & (F.col("task") == F.col("o_task")) & once & possible & first)
-            used, pairs = [apart, left], pairs.select(F.col("id").alias("a"), F.col("o_id").alias("b")).distinct()
-        pairs = stored(pairs, "pairs")
-        new = stored(confirmed(pairs), "links")
-        links = new if links is None else links.unionAll(new)
-        before, labels = labels, connected_components(links)
-        discard(*used, pairs, *([] if before is None else [before, grouped]))
-        if turn < 2:
-            grouped = stored(posted.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
-
-    discard(posted, sets)
+    carried = ["id", "n", *BYTES, *PARITIES, "posted"]
+    others = lambda columns: [F.col(c).alias(f"o_{c}") for c in columns]
+
+    def best_leaders(order: Column) -> DataFrame:
+        """Every document with the best of the documents that lead its postings, the first ones by ``order``."""
+        leaders = posted.groupBy("key").agg(F.min_by(F.struct(*carried), order).alias("o"), F.count("*").alias("members"))
+        leaders = leaders.where("members > 1").select("key", "o.*").select("key", *others(carried))
+        met = posted.join(leaders, "key").where((F.col("id") != F.col("o_id")) & possible)
+        return met.groupBy("id").agg(F.max(F.struct(F.bit_count(equal), "o_id")).alias("best")).select(F.col("id").alias("a"), F.col("best.o_id").alias("b"))
+
+    typical, any_other = F.struct(-F.col("typical"), F.xxhash64("id")), F.struct(F.xxhash64("key", "id"))
+    near = links(best_leaders(typical).unionAll(best_leaders(any_other)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    labels = connected_components(near)
+
+    # Members of a posting's largest component are compared with those of others only.
+    grouped = stored(posted.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
+    discard(posted, labels)
+    sizes = grouped.groupBy("key", "component").agg(F.count("*").alias("members"))
+    most = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("most"))
+    tasks = F.ceil(F.col("all") * (F.col("all") - F.col("most")) / COMPARISONS).cast("int")
+    left = stored(grouped.join(most.where("most < all").select("key", "main", tasks.alias("tasks")), "key"), "left")
+    discard(grouped)
+    few = left.where("component != main").withColumn("task", F.pmod(F.xxhash64("id"), "tasks").cast("int"))
+    met = left.select(F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("o_task"), *others(["key", "component", *carried]))
+    once = (F.col("component") != F.col("o_component")) & ((F.col("o_component") == F.col("main")) | (F.col("component") < F.col("o_component")))
+    # A pair counts where it first agrees.  Equal bytes of unequal values may come before, so the second place counts too.
+    shared = equal.bitwiseAND(F.col("posted")).bitwiseAND(F.col("o_posted"))
+    first = F.bit_count(shared.bitwiseAND(F.col("earlier"))) <= 1
+    apart = few.join(met, (F.col("key") == F.col("o_key")) & (F.col("task") == F.col("o_task")) & once & possible & first)
+    far = links(apart.select(F.col("id").alias("a"), F.col("o_id").alias("b")).distinct())
+    labels = connected_components(near.unionAll(far))
+    discard(left, near, far)
+
     members = stored(classes.join(labels, "id", "left").select(*identity, F.coalesce("component", "id").alias("component_id")), "members")
     return (
         signed.select("doc_id", *identity)
