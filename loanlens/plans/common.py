@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.dataset import build_analytic_dataset
 from loanlens.session import checkpoint_root, output_root
-from loanlens.sources.tables import read_tables
+from loanlens.sources.tables import read_tables, write_table
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -43,6 +43,20 @@ def maintained_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{output_root(spark)}/{_tag(tables_dir)}/{name}"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Has Spark's file system remove a folder that this session made when the session's application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
+def intermediate(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """``df`` written once and read back; the table goes when the application ends."""
+    path = output_dir(df.sparkSession, tables_dir, name)
+    write_table(df, path)
+    delete_at_exit(df.sparkSession, path)
+    return written(df.sparkSession, path)
+
+
 def checkpoint_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/{_tag(tables_dir)}/{name}"
 

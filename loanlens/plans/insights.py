@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import insights
 from loanlens.plans.common import dataset, output_dir, written
-from loanlens.plans.model import stored_dataset
-from loanlens.plans.preparation import write_analytic_dataset
+from loanlens.plans.preparation import stored_dataset
 from loanlens.sources.tables import read_table, write_table
 
 
@@ -70,7 +69,7 @@ INSIGHT_TABLES = {
 
 def business_insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the analytic dataset once, then every insight table; return ``(tabla, filas, ruta)``."""
-    ds = written(spark, write_analytic_dataset(spark, tables_dir))
+    ds = stored_dataset(spark, tables_dir)
     pagos = read_table(spark, tables_dir, "pagos")
     base = output_dir(spark, tables_dir, "insights_negocio")
     parts = []

@@ -1,39 +1,42 @@
 """Model jobs: coding, split, fitting, cross-validation, scoring.
 
-Every run builds the analytic dataset from its tables and writes it to a
-folder of its own: the fits pass over it many times, and a written table cuts
-the lineage back to the raw tables.
+The fits pass over the analytic dataset many times, so it is read from a written
+copy, which also cuts the lineage back to the raw tables.  The dataset, the fitted
+scorer and the scored dataset are stored, and later jobs reuse them until the tables
+change.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import modeling as m
+from loanlens.operators import monitoring
 from loanlens.operators.dashboard import band_summary as _band_summary, baseline_probability, risk_bands as _risk_bands
 from loanlens.operators.dataset import build_unlabelled_credits
+from loanlens.operators.events import FEATURE_COLUMNS, event_features_asof
 from loanlens.operators.ranks import auc_by_rank as _auc_by_rank
-from loanlens.plans.common import dataset, output_dir, tables, written
-from loanlens.sources.tables import write_table
+from loanlens.plans.common import dataset, intermediate, output_dir, tables, written
+from loanlens.plans.preparation import stored_dataset
+from loanlens.plans.versions import published
+from loanlens.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
 SEED = 42
 
 
-def stored_dataset(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """The analytic dataset (or some columns) of the tables as they are now, read from a written copy."""
-    path = output_dir(spark, tables_dir, "dataset_analitico")
-    write_table(dataset(spark, tables_dir).select(*(columns or "*")), path)
-    return written(spark, path)
-
-
 # ------------------------------------------------------------- deterministic parts
 
 
@@ -108,18 +111,14 @@ def _split_rows(spark: SparkSession, tables_dir: str, ds: DataFrame, seed: int =
     each time and cuts the lineage.
     """
     split = m.stratified_split(ds, seed=seed).select("credito_id", "conjunto")
-    path = output_dir(spark, tables_dir, "particion")
-    write_table(ds.join(split, "credito_id", "inner"), path)
-    tagged = written(spark, path)
+    tagged = intermediate(ds.join(split, "credito_id", "inner"), tables_dir, "particion")
     return tagged.where(F.col("conjunto") == "train").drop("conjunto"), tagged.where(F.col("conjunto") == "test").drop("conjunto")
 
 
 def _fold_rows(spark: SparkSession, tables_dir: str, ds: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
     """The dataset with its stratified fold, written once: every fold's fits read it."""
     folds = m.stratified_folds(ds, k=k, seed=seed).select("credito_id", "fold")
-    path = output_dir(spark, tables_dir, "pliegues")
-    write_table(ds.join(folds, "credito_id", "inner"), path)
-    return written(spark, path)
+    return intermediate(ds.join(folds, "credito_id", "inner"), tables_dir, "pliegues")
 
 
 @dataclass(frozen=True)
@@ -132,41 +131,40 @@ class FittedRiskModel:
     medians: DataFrame
 
 
-def fit_and_store(spark: SparkSession, tables_dir: str, ds: DataFrame | None = None) -> FittedRiskModel:
-    """Fit the logistic scorer; persist model, codes, medians, test probabilities and facts."""
-    ds = stored_dataset(spark, tables_dir) if ds is None else ds
+def _write_fitted(spark: SparkSession, tables_dir: str, base: str) -> None:
+    ds = stored_dataset(spark, tables_dir)
     codes_df = m.label_encoding(ds)
-    codes = m.collect_codes(codes_df)
     train, test = _split_rows(spark, tables_dir, ds)
-    model = m.fit_logistic(train, codes)
-    base = output_dir(spark, tables_dir, "modelo_riesgo")
-    model.write().overwrite().save(f"{base}/pipeline")
+    model = m.fit_logistic(train, m.collect_codes(codes_df))
+    model.write().save(f"{base}/pipeline")
     write_table(codes_df, f"{base}/codigos")
     write_table(m.feature_medians(ds), f"{base}/medianas")
-    model = PipelineModel.load(f"{base}/pipeline")
-    test_scored = m.predict_probability(model, test)
-    write_table(test_scored.select("credito_id", "mora_30", "p"), f"{base}/prob_test")
-    probs = written(spark, f"{base}/prob_test")
-    n_train = train.count()
-    facts = _auc_by_rank(probs, "p", "mora_30").select(
+    write_table(m.predict_probability(model, test).select("credito_id", "mora_30", "p"), f"{base}/prob_test")
+    facts = _auc_by_rank(written(spark, f"{base}/prob_test"), "p", "mora_30").select(
         F.lit(m.LOGISTIC_NAME).alias("modelo"),
         F.col("auc").alias("auc_test"),
         F.lit(len(m.MODEL_INPUTS)).alias("n_variables"),
-        F.lit(n_train).cast("long").alias("n_train"),
+        F.lit(train.count()).cast("long").alias("n_train"),
         (F.col("n_pos") + F.col("n_neg")).alias("n_test"),
         F.lit("mora_30").alias("target"),
     )
     write_table(facts, f"{base}/hechos")
-    return FittedRiskModel(model, written(spark, f"{base}/hechos"), probs, written(spark, f"{base}/medianas"))
+
+
+def fitted_model(spark: SparkSession, tables_dir: str) -> FittedRiskModel:
+    """The stored logistic scorer of the tables as they are now; it is fitted only where there is none."""
+    base = published(spark, tables_dir, "modelo_riesgo", lambda path: _write_fitted(spark, tables_dir, path))
+    facts, probabilities, medians = (written(spark, f"{base}/{part}") for part in ("hechos", "prob_test", "medianas"))
+    return FittedRiskModel(PipelineModel.load(f"{base}/pipeline"), facts, probabilities, medians)
 
 
 def fit_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the logistic regression and report its test AUC."""
-    return fit_and_store(spark, tables_dir).facts.select("modelo", "auc_test", "n_variables", "n_train", "n_test", "target")
+    return fitted_model(spark, tables_dir).facts.select("modelo", "auc_test", "n_variables", "n_train", "n_test", "target")
 
 
 def model_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit_and_store(spark, tables_dir).facts.select(
+    return fitted_model(spark, tables_dir).facts.select(
         F.round("auc_test", 4).alias("auc_roc_test"),
         F.col("modelo"),
         F.col("n_variables").cast("int").alias("features"),
@@ -175,18 +173,18 @@ def model_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The analytic dataset with the probabilities and bands of a model fitted on it, written once."""
-    ds = stored_dataset(spark, tables_dir)
-    fitted = fit_and_store(spark, tables_dir, ds)
-    auc = fitted.facts.first()["auc_test"]
-    scored = m.score_columns(m.predict_probability(fitted.model, ds), auc)
-    path = output_dir(spark, tables_dir, "dataset_con_scores")
-    write_table(scored, path)
-    return written(spark, path)
+    """The analytic dataset with the probabilities and bands of the stored model, as a stored table."""
+
+    def build(path: str) -> None:
+        fitted = fitted_model(spark, tables_dir)
+        scored = m.predict_probability(fitted.model, stored_dataset(spark, tables_dir))
+        write_table(m.score_columns(scored, fitted.facts.first()["auc_test"]), path)
+
+    return written(spark, published(spark, tables_dir, "dataset_con_scores", build))
 
 
 def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every credit of the analytic dataset with the model fitted on it; write the scored dataset."""
+    """Every credit of the analytic dataset with its score by the stored model, from the stored scored dataset."""
     return scored_dataset(spark, tables_dir).select(
         "credito_id", "prob_mora", "prob_mora_pct", "banda_riesgo", "score_riesgo", "accion_recomendada", "modelo_auc"
     )
@@ -194,7 +192,7 @@ def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_classification_report(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Classification report of the fitted logistic regression on its test credits."""
-    return m.classification_report(fit_and_store(spark, tables_dir).test_probabilities, threshold=threshold)
+    return m.classification_report(fitted_model(spark, tables_dir).test_probabilities, threshold=threshold)
 
 
 def random_forest_classification_report(spark: SparkSession, tables_dir: str, threshold: float = 0.4) -> DataFrame:
@@ -218,18 +216,14 @@ def group_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every input raised or lowered the risk of each labelled credit."""
-    ds = stored_dataset(spark, tables_dir)
-    return m.score_drivers(fit_and_store(spark, tables_dir, ds).model, ds)
+    return m.score_drivers(fitted_model(spark, tables_dir).model, stored_dataset(spark, tables_dir))
 
 
 def score_new_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the credits that have no outcome yet, and name the inputs that had to be filled in."""
-    fitted = fit_and_store(spark, tables_dir)
-    path = output_dir(spark, tables_dir, "creditos_nuevos")
-    write_table(build_unlabelled_credits(tables(spark, tables_dir)), path)
-    new = written(spark, path)
-    supplied = m.supplied_inputs(new, m.collect_medians(fitted.medians))
-    scored = m.score_columns(m.predict_probability(fitted.model, supplied), fitted.facts.first()["auc_test"])
+    fitted = fitted_model(spark, tables_dir)
+    new, scored = _scored_new(spark, tables_dir, fitted)
+    scored = m.score_columns(scored, fitted.facts.first()["auc_test"])
     return scored.select(
         "credito_id", "prob_mora", "prob_mora_pct", "banda_riesgo", "score_riesgo", "accion_recomendada", "modelo_auc"
     ).join(m.imputed_fields(new), "credito_id")
@@ -238,27 +232,73 @@ def score_new_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- comparison, CV
 
 
-def _cv_aucs(tagged: DataFrame, codes, full_medians, k: int = 5, forest_trees: int = 400) -> dict[str, list[float]]:
-    out: dict[str, list[float]] = {m.LOGISTIC_NAME: [], m.FOREST_NAME: []}
-    for f in range(k):
-        train = tagged.where(F.col("fold") != f).drop("fold")
-        test = tagged.where(F.col("fold") == f).drop("fold")
-        lr = m.fit_logistic(train, codes)
-        out[m.LOGISTIC_NAME].append(m.test_auc(lr, test).first()["auc"])
-        if forest_trees:
-            rf = m.fit_forest(train, codes, full_medians, num_trees=forest_trees, seed=SEED)
-            out[m.FOREST_NAME].append(m.test_auc(rf, test).first()["auc"])
-    return out
+def _side_by_side[Result](jobs: Sequence[Callable[[], Result]], at_once: int = 5) -> list[Result]:
+    """The results of independent fits in order, ``at_once`` of which share the cluster."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return [job.result() for job in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+
+
+def _per_fold(tagged: DataFrame, fit: Callable[[DataFrame], PipelineModel], k: int = 5) -> list[DataFrame]:
+    """The credits of each fold with their probability by a model of the other folds."""
+
+    def scored(fold: int) -> DataFrame:
+        return m.predict_probability(fit(tagged.where(F.col("fold") != fold).drop("fold")), tagged.where(F.col("fold") == fold))
+
+    return _side_by_side([functools.partial(scored, fold) for fold in range(k)])
+
+
+def _aucs(scored: Sequence[DataFrame]) -> list[float]:
+    return _side_by_side([lambda rows=rows: _auc_by_rank(rows, "p", m.LABEL).first()["auc"] for rows in scored])
 
 
 def cross_validated_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of the logistic pipeline on each of five stratified folds."""
     ds = stored_dataset(spark, tables_dir)
     codes = m.collect_codes(m.label_encoding(ds))
-    aucs = _cv_aucs(_fold_rows(spark, tables_dir, ds), codes, {}, forest_trees=0)[m.LOGISTIC_NAME]
+    aucs = _aucs(_per_fold(_fold_rows(spark, tables_dir, ds), lambda train: m.fit_logistic(train, codes)))
     return spark.createDataFrame([(i, float(a)) for i, a in enumerate(aucs)], "fold int, auc double")
 
 
+def calibrated_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled credit's probability by a model that has not seen it, and the same brought in line with observed delinquency."""
+    ds = stored_dataset(spark, tables_dir)
+    codes = m.collect_codes(m.label_encoding(ds))
+    scored = reduce(DataFrame.unionAll, _per_fold(_fold_rows(spark, tables_dir, ds), lambda train: m.fit_logistic(train, codes)))
+    rows = intermediate(scored.select("credito_id", "mora_30", F.col("p").alias("prob_bruta")), tables_dir, "prob_pliegues")
+    return monitoring.calibrated(rows, "prob_bruta", "prob_calibrada")
+
+
+def _scored_new(spark: SparkSession, tables_dir: str, fitted: FittedRiskModel) -> tuple[DataFrame, DataFrame]:
+    """The credits without an outcome yet as they are, and with missing inputs filled and their probability ``p``."""
+    new = intermediate(build_unlabelled_credits(tables(spark, tables_dir)), tables_dir, "creditos_nuevos")
+    return new, m.predict_probability(fitted.model, m.supplied_inputs(new, m.collect_medians(fitted.medians)))
+
+
+def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stability index of every model input, and of the stored model's score, between labelled and new credits."""
+    ds, fitted = stored_dataset(spark, tables_dir), fitted_model(spark, tables_dir)
+    new, scored = _scored_new(spark, tables_dir, fitted)
+    inputs = monitoring.stability_index(ds, new, m.NUMERIC_INPUTS, m.CATEGORICAL_INPUTS)
+    score = monitoring.stability_index(m.predict_probability(fitted.model, ds).select("p"), scored.select("p"), ["p"], [])
+    # One row.
+    return inputs.crossJoin(F.broadcast(score.select(F.col("psi").alias("psi_modelo"))))
+
+
+def out_of_time_validation(spark: SparkSession, tables_dir: str, train_share: float = 0.8) -> DataFrame:
+    """Quality by month on the latest credits of a model that learned from the earlier ones.
+
+    Event features are those known at disbursement.
+    """
+    known = event_features_asof(*(read_table(spark, tables_dir, t) for t in ("creditos", "eventos_app"))).select("credito_id", *FEATURE_COLUMNS)
+    ds = stored_dataset(spark, tables_dir).drop(*FEATURE_COLUMNS).join(known, "credito_id", "left").fillna(0, subset=FEATURE_COLUMNS)
+    ds = intermediate(ds.withColumn("_instant", F.expr("unix_micros(CAST(fecha_desembolso AS TIMESTAMP))")), tables_dir, "en_el_tiempo")
+    early = monitoring.first_part(ds, "_instant", "credito_id", train_share)
+    train, test = ds.where(early), ds.where(~early)
+    model = m.fit_logistic(train, m.collect_codes(m.label_encoding(train)))
+    scored = intermediate(m.predict_probability(model, test).select("fecha_desembolso", m.LABEL, "p"), tables_dir, "prob_posteriores")
+    return monitoring.quality_by_period(scored, F.date_format("fecha_desembolso", "yyyy-MM"))
+
+
 def _forest(spark: SparkSession, tables_dir: str):
     ds = stored_dataset(spark, tables_dir)
     codes = m.collect_codes(m.label_encoding(ds))
@@ -277,10 +317,13 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_risk_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression vs random forest: test AUC, 5-fold CV mean and std; writes the metrics record."""
     ds, codes, full_medians, train, test, forest = _forest(spark, tables_dir)
-    lr = m.fit_logistic(train, codes)
-    auc_lr = m.test_auc(lr, test).first()["auc"]
-    auc_rf = m.test_auc(forest, test).first()["auc"]
-    cv = _cv_aucs(_fold_rows(spark, tables_dir, ds), codes, full_medians)
+    folds = _fold_rows(spark, tables_dir, ds)
+    fits = {
+        m.LOGISTIC_NAME: lambda rows: m.fit_logistic(rows, codes),
+        m.FOREST_NAME: lambda rows: m.fit_forest(rows, codes, full_medians, seed=SEED),
+    }
+    auc_lr, auc_rf = _aucs([m.predict_probability(model, test) for model in (fits[m.LOGISTIC_NAME](train), forest)])
+    cv = {name: _aucs(_per_fold(folds, fit)) for name, fit in fits.items()}
     top = m.forest_importances(forest, 10)
 
     def mean_std(xs: list[float]) -> tuple[float, float]:

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.operators import cleaning, events, target
 from loanlens.operators.dataset import dataset_summary as _dataset_summary
 from loanlens.operators.quality import column_profile, row_counts
-from loanlens.plans.common import dataset, output_dir, written
+from loanlens.plans.common import dataset, intermediate, output_dir, written
+from loanlens.plans.versions import current, published
 from loanlens.sources.tables import TABLE_NAMES, read_csv_table, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
+DATASET = "dataset_analitico"
+
 
 def ingest_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the four raw inputs with declared schemas and write them as typed Parquet tables.
@@ -70,26 +73,36 @@ def event_features_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_analytic_dataset(spark: SparkSession, tables_dir: str) -> str:
-    """Build and write the analytic dataset; returns its path.
+    """The path of the written analytic dataset; it is built only if its inputs have changed.
 
     Writing it once also cuts the lineage for the model jobs, which read the
     table many times.
     """
-    path = output_dir(spark, tables_dir, "dataset_analitico")
-    write_table(dataset(spark, tables_dir), path)
-    summary = output_dir(spark, tables_dir, "dataset_analitico_resumen")
-    write_table(_dataset_summary(written(spark, path)), summary)
-    row = written(spark, summary).first()
-    log.info(
-        "analytic dataset: %s rows x %s columns, label rate %.4f, %s null cells",
-        row["filas"], row["columnas"], row["tasa_mora"] or 0.0, row["nulos_restantes"],
-    )
-    return path
+
+    def build(path: str) -> None:
+        write_table(dataset(spark, tables_dir), path)
+        row = _dataset_summary(written(spark, path)).first()
+        log.info(
+            "analytic dataset: %s rows x %s columns, label rate %.4f, %s null cells",
+            row["filas"], row["columnas"], row["tasa_mora"] or 0.0, row["nulos_restantes"],
+        )
+
+    return published(spark, tables_dir, DATASET, build)
+
+
+def stored_dataset(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The analytic dataset (or some columns) of the tables as they are now, read from a written copy.
+
+    Where no copy exists, one with only the wanted columns is enough for a caller that names them.
+    """
+    if columns and not current(spark, tables_dir, DATASET):
+        return intermediate(dataset(spark, tables_dir).select(*columns), tables_dir, DATASET)
+    return written(spark, write_analytic_dataset(spark, tables_dir)).select(*(columns or "*"))
 
 
 def build_analytic_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, label, build features, join per credit, write; returns the written rows."""
-    return written(spark, write_analytic_dataset(spark, tables_dir))
+    return stored_dataset(spark, tables_dir)
 
 
 def analytic_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

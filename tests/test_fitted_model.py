@@ -19,7 +19,7 @@ def dataset(spark, sf001):
 
 @pytest.fixture(scope="module")
 def fitted(spark, sf001, dataset):
-    return model.fit_and_store(spark, sf001, dataset)
+    return model.fitted_model(spark, sf001)
 
 
 def test_coefficients_solve_the_penalised_problem(dataset):
