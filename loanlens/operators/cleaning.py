@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.ranks import exact_medians, long_form
+from loanlens.operators.ranks import exact_medians, group_statistics, long_form
 
 # Whole-value corrections of known city misspellings (stored text -> fixed text).
 CITY_FIXES = {
@@ -48,7 +48,7 @@ def clean_clientes(clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = A
     The occupation medians are joined as a table.  The medians of the two
     columns are fitted first and applied as constants.
     """
-    by_occupation = exact_medians(clientes, "ingreso_mensual_estimado", ["ocupacion"])
+    by_occupation = group_statistics(exact_medians(clientes, "ingreso_mensual_estimado", ["ocupacion"]))
     income = F.coalesce(F.col("ingreso_mensual_estimado").cast("double"), F.col("mediana"))
     filled = clientes.join(by_occupation, "ocupacion", "left").withColumn(
         "_ingreso", F.when(F.col("ocupacion").isNotNull(), income)

@@ -47,7 +47,7 @@ def stability_index(base: DataFrame, new: DataFrame, numeric: Sequence[str], cat
 
     columns = [*numeric, *categorical]
     binned = lambda df, side: df.select(*(bin_of(c).alias(c) for c in numeric), *(F.col(c).cast("string").alias(c) for c in categorical)).unpivot([], columns, "variable", "bin").withColumn("side", F.lit(side))
-    sides = binned(base, 0).unionAll(binned(new, 1)).groupBy("variable", "bin").agg(F.count_if("side = 0").alias("b"), F.count_if("side = 1").alias("a"))
+    sides = binned(base, 0).unionAll(binned(new, 1)).groupBy("variable", "bin").agg(F.count_if(F.col("side") == 0).alias("b"), F.count_if(F.col("side") == 1).alias("a"))
     totals = sides.groupBy("variable").agg(F.sum("b").alias("all_b"), F.sum("a").alias("all_a"))
     share = lambda n, total: F.when(F.col(n) == 0, F.lit(EMPTY_SHARE)).otherwise(F.col(n) / F.nullif(F.col(total), F.lit(0)))
     # One row per column.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import count_if
@@ -170,3 +170,20 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def first_rows(tables: dict[str, DataFrame], rows: int = 2) -> DataFrame:
+    """The first ``rows`` rows of every table by its first column, one line per column with the stored value as text."""
+
+    def text(name: str, kind: str) -> Column:
+        value = F.col(name).cast("string")
+        # Large and small numbers come with an exponent.
+        plain = F.regexp_replace(F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+        return F.when(value.contains("E"), F.coalesce(plain, value)).otherwise(value) if kind in ("double", "float") else value
+
+    def shown(table: str, df: DataFrame) -> DataFrame:
+        few = df.orderBy(df.columns[0]).limit(rows)
+        numbered = few.select(F.row_number().over(Window.orderBy(df.columns[0])).alias("fila"), *[text(c, kind).alias(c) for c, kind in df.dtypes])
+        return numbered.unpivot(["fila"], df.columns, "columna", "valor").select(F.lit(table).alias("tabla"), "fila", "columna", "valor")
+
+    return reduce(DataFrame.unionAll, [shown(name, df) for name, df in tables.items()])

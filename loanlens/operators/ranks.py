@@ -32,6 +32,22 @@ SKETCH_ACCURACY = 20_000
 HALF_WIDTH = 5 / SKETCH_ACCURACY
 
 
+#: Most groups whose statistics are sent to all tasks; they are counted first.
+FEW_GROUPS = 10_000
+
+
+def group_statistics(statistics: DataFrame) -> DataFrame:
+    """One row per group, ready to be joined to the groups' rows.
+
+    Few groups, such as the inputs of a model or the occupations, come back for a
+    broadcast, so that the rows of a large group stay where they are.
+    """
+    first = statistics.limit(FEW_GROUPS + 1).collect()
+    if len(first) > FEW_GROUPS:
+        return statistics
+    return F.broadcast(statistics.sparkSession.createDataFrame(first, statistics.schema))
+
+
 def value_ranks(
     df: DataFrame,
     value: str | Column,
@@ -61,7 +77,7 @@ def value_ranks(
     probs = [i / buckets for i in range(1, buckets)] or [0.5]
     bound = F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), max(1000, 4 * buckets)).alias("bounds")
     if group_cols:
-        placed = per_value.join(per_value.groupBy(*group_cols).agg(bound), group_cols, "left")
+        placed = per_value.join(group_statistics(per_value.groupBy(*group_cols).agg(bound)), group_cols, "left")
     else:
         # One row of at most ``buckets`` bounds: a broadcast of fixed size.
         placed = per_value.crossJoin(F.broadcast(per_value.agg(bound)))
@@ -103,7 +119,7 @@ def exact_medians(df: DataFrame, value: str | Column, group_cols: Sequence[str]
         F.percentile_approx("v", around, SKETCH_ACCURACY).alias("bracket"), F.count(F.lit(1)).alias("total")
     )
     # Without groups the brackets are a single row.
-    placed = values.join(brackets, group_cols) if group_cols else values.crossJoin(F.broadcast(brackets))
+    placed = values.join(group_statistics(brackets), group_cols) if group_cols else values.crossJoin(F.broadcast(brackets))
     low, high = F.col("bracket")[0], F.col("bracket")[1]
     # All values below the bracket count as one, null, which sorts first.
     per_value = (
@@ -122,8 +138,9 @@ def _middle_value(ranked: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         return F.max(F.when((F.col("upto") - F.col("n") <= position) & (position < F.col("upto")), F.col("v")))
 
     first, second = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
-    medians = ranked.groupBy(*group_cols).agg(((at(first) + at(second)) / 2.0).alias("mediana"))
-    return medians.where(F.col("mediana").isNotNull())
+    medians = ranked.groupBy(*group_cols).agg(((at(first) + at(second)) / 2.0).alias("mediana"), F.count(F.lit(1)).alias("values"))
+    missed = F.raise_error(F.lit("the median lies outside its bracket")).cast("double")
+    return medians.where("values > 0").select(*group_cols, F.coalesce("mediana", missed).alias("mediana"))
 
 
 def counted_medians(counts: DataFrame, value: str, count: str, group_cols: Sequence[str]) -> DataFrame:

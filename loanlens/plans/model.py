@@ -235,7 +235,7 @@ def score_new_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _side_by_side[Result](jobs: Sequence[Callable[[], Result]], at_once: int = 5) -> list[Result]:
     """The results of independent fits in order, ``at_once`` of which share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
-        return [job.result() for job in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+        return [job.result() for job in [pool.submit(inheritable_thread_target(SparkSession.active())(job)) for job in jobs]]
 
 
 def _per_fold(tagged: DataFrame, fit: Callable[[DataFrame], PipelineModel], k: int = 5) -> list[DataFrame]:

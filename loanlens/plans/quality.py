@@ -20,6 +20,11 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.null_profile(tables(spark, tables_dir))
 
 
+def first_rows(spark: SparkSession, tables_dir: str, rows: int = 2) -> DataFrame:
+    """The first rows of each raw table, so that a reader sees what its columns hold."""
+    return quality.first_rows(tables(spark, tables_dir), rows)
+
+
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.exact_duplicate_rows(tables(spark, tables_dir))
 

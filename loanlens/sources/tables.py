@@ -130,7 +130,7 @@ def _typed(field: T.StructField) -> Column:
     if kind == "string":
         return text
     number = F.regexp_replace(text, r"\.0+$", "") if kind in ("bigint", "int") else text
-    value = F.when(text.rlike(f"^({CSV_SPELLINGS[kind]})$"), number.try_cast(field.dataType))
+    value = F.when(text.rlike(rf"\A({CSV_SPELLINGS[kind]})\z"), number.try_cast(field.dataType))
     problem = F.concat(F.lit(f"{field.name} is no {kind}: "), text)
     return F.when(text.isNull(), F.lit(None)).otherwise(F.coalesce(value, F.raise_error(problem).cast(field.dataType))).alias(field.name)
 

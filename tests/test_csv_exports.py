@@ -31,7 +31,7 @@ def test_columns_by_name_and_spellings(spark, scratch):
     }
 
 
-@pytest.mark.parametrize("cells", ["o,7.5,h,2025-01-31", "o,7,h,31/01/2025", "o,7,h,2025-02-30", "o,x,h,"])
+@pytest.mark.parametrize("cells", ["o,7.5,h,2025-01-31", "o,7,h,31/01/2025", "o,7,h,2025-02-30", "o,x,h,", 'o,"7\n",h,2025-01-31'])
 def test_unreadable_value_fails(spark, scratch, cells):
     path = _export(scratch, f"bad-{abs(hash(cells))}", f"{HEADER}\n{cells},c,41,F,1,x,1,w,1,true,0,d\n")
     with pytest.raises(Exception, match=" is no "):
