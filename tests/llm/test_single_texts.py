@@ -83,6 +83,41 @@ def test_lists_inside_an_article_stay_where_other_lists_are_menus():
         assert main_text(page, weights) == "The first part of the story. one red apple The end of it."
 
 
+STORY = "<h1>A title</h1><p>The story begins on a rainy day.</p><p>It ends in the sun.</p>"
+STORY_TEXT = "A title The story begins on a rainy day. It ends in the sun."
+
+
+@pytest.mark.parametrize("name", ["site has-sidebar", "site no-sidebar", "post comments-open", "sidebar-right", "header-frame"])
+def test_names_of_frames_hide_no_article(name):
+    comments = "<p>I think so too and have more to say than the story itself has.</p>" * 3
+    for inner in (f"<article>{STORY}</article>", f"<div>{STORY}</div>", STORY):
+        page = f'<body><div class="{name}"><nav>Home</nav>{inner}</div><div class="comments">{comments}</div></body>'
+        assert main_text(page, {}) == STORY_TEXT
+
+
+def test_links_are_text_in_articles_and_do_not_cut_a_text_in_two():
+    links = [f"Headline number {i}" for i in range(12)]
+    items = "".join(f"<li><a href='/'>{link}</a></li>" for link in links)
+    assert main_text(f"<div><a>Home</a></div><article><ul>{items}</ul></article>", {}) == " ".join(links)
+    page = f"<body><p>The first block.</p><ul>{items}</ul><p>The second block is longer than that.</p><div><a>Top</a></div></body>"
+    assert main_text(page, {}) == " ".join(["The first block.", *links, "The second block is longer than that."])
+
+
+def test_attributes_may_hold_brackets():
+    assert main_text("""<p>One <img alt="a < b"> two <i title='<b>x</b>'>three</i> <a title="5" wide">four</a></p>""", {}) == "One two three four"
+    for part in ('<a x="', ' x="<a"', '<a ="', "<a"):
+        assert main_text("<a" + part * 20_000, {})
+
+
+def test_known_main_texts_decide_between_texts():
+    def page(teaser, story):
+        return f'<body><div class="box"><p>{teaser}</p></div><div class="links"><a>one</a> <a>two</a> <a>three</a></div><div class="body"><p>{story}</p></div></body>'
+
+    weights = element_weights([(page("Read our other great pages", "A story about a dog."), "A story about a dog.")] * 9)
+    other = page("Read these many other pages that we wrote for you this year", "A cat sat there.")
+    assert main_text(other, weights) == "A cat sat there." != main_text(other, {})
+
+
 def test_links_at_the_edges_of_an_article_stay():
     menu = "<nav><a>Home</a></nav><div><a>Older news</a> <a>Newer news</a></div>"
     story = "<p>The story goes on and on, as told by <a>another paper</a></p>"
