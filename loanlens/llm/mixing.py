@@ -95,17 +95,21 @@ def mix_documents(documents: DataFrame, **settings: object) -> DataFrame:
     """The mixed corpus: documents with their columns, once per ``pass`` that takes words of them.
 
     The document at the cut of its source keeps its first ``taken`` words, joined by
-    one space; all other texts are unchanged.  Ids must be unique.
+    one space; all other texts are unchanged.  Ids must be unique.  Documents without words
+    are not in the mix, and an empty table gives an empty one.  Columns ``pass`` and
+    ``taken`` of the input are replaced; all others are returned as they are.
     """
     plan = mixed_sources(documents, **settings).select("doc_id", "size", "taken").where("taken > 0")
     passes = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
     takes = plan.select("doc_id", "size", "taken", passes.alias("pass")).select(
         "doc_id", "pass", F.least(F.col("size"), F.col("taken") - (F.col("pass") - 1) * F.col("size")).alias("taken"), "size"
     )
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("taken").cast("int")), " ")
-    columns = [c for c in documents.columns if c not in ("pass", "taken", "size")]
-    mixed = documents.select(*columns).join(takes, "doc_id").withColumn("text", F.when(F.col("taken") == F.col("size"), F.col("text")).otherwise(first_words))
-    return mixed.select(*columns, "pass", "taken")
+    taken = F.col("takes.taken")
+    first_words = F.array_join(F.slice(F.regexp_extract_all("documents.text", F.lit(WORD), F.lit(0)), F.lit(1), taken.cast("int")), " ")
+    text = F.when(taken == F.col("takes.size"), F.col("documents.text")).otherwise(first_words)
+    columns = [(text if c == "text" else F.col(f"documents.`{c}`")).alias(c) for c in documents.columns if c not in ("pass", "taken")]
+    mixed = documents.alias("documents").join(takes.alias("takes"), F.col("documents.doc_id") == F.col("takes.doc_id"))
+    return mixed.select(*columns, "takes.pass", "takes.taken")
 
 
 def mixed_corpus_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

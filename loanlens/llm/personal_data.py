@@ -153,10 +153,15 @@ def masked_text(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """The documents with all personal data in ``text`` masked; no row is dropped."""
-    columns = documents.columns
-    marked = with_personal_data(documents).withColumn("text", masked_text(F.col("text"), F.concat("base_spans", "further_spans")))
-    return marked.select(*columns)
+    """The documents with all personal data in ``text`` masked.
+
+    Every row stays, repeated ones and those with null or empty texts included, and every
+    other column, whatever its name, is returned as it is.
+    """
+    # The row travels as one column, so that no name of its columns meets one of the search.
+    rows = with_personal_data(documents.select(F.struct("*").alias("document"), "text"))
+    text = masked_text(F.col("text"), F.concat("base_spans", "further_spans"))
+    return rows.select(*((text if c == "text" else F.col("document").getField(c)).alias(c) for c in documents.columns))
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
