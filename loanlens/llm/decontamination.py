@@ -6,7 +6,8 @@ the radius agree in a block at least, and a join on the blocks finds them all.
 The shingles of window and item, weighted by how often they occur, then decide.
 
 Only windows that hold a five-word shingle of some item at its place are
-fingerprinted: all others share nothing with any item.
+fingerprinted, and they meet only the items they share one with, so that the pairs do
+not grow with the number of unrelated items of equal length.
 """
 
 from __future__ import annotations
@@ -77,23 +78,24 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     are null texts.  Repeated items are found each; repeated ids count as one document.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).withColumn("shingles", shingle_hashes(F.col("words")))
-    items = stored(items.where(F.size("shingles") > 0).distinct().withColumn("n", F.size("words")).withColumn("item_print", fingerprint(F.col("words"))).withColumn("item_weighted", weighted(F.col("shingles"))), "items")
-    places = items.select("n", F.posexplode("shingles").alias("place", "shingle")).distinct()
+    items = stored(items.where(F.size("shingles") > 0).distinct().withColumn("n", F.size("words")).withColumn("item_print", fingerprint(F.col("words"))).withColumn("item_weighted", weighted(F.col("shingles"))).withColumn("item", F.xxhash64("words")), "items")
+    places = items.select("item", "n", F.posexplode("shingles").alias("place", "shingle")).distinct()
 
     hashed = documents.select("doc_id", word_hashes(F.col("text")).alias("words"))
     shingles = hashed.select("doc_id", F.size("words").alias("doc_words"), F.posexplode(shingle_hashes(F.col("words"))).alias("at", "shingle"))
     # A window that would leave the document is moved inside.
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("doc_words") - F.col("n")))
-    windows = stored(shingles.join(places, "shingle").select("doc_id", start.alias("start"), "n").distinct(), "windows")
-    wanted = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("windows"))
+    # A window is compared only with the items that share a shingle at its place.
+    windows = shingles.join(places, "shingle").groupBy("doc_id", start.alias("start"), "n").agg(F.collect_set("item").alias("items"))
+    wanted = stored(windows, "windows").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "items")).alias("windows"))
 
-    cut = F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["n"].alias("n"), F.slice("words", w["start"] + 1, w["n"]).alias("words")))
+    cut = F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["n"].alias("n"), w["items"].alias("items"), F.slice("words", w["start"] + 1, w["n"]).alias("words")))
     seen = documents.select("doc_id", "text").join(wanted, "doc_id").withColumn("words", word_hashes(F.col("text"))).select("doc_id", F.explode(cut).alias("w")).select("doc_id", "w.*")
     seen = seen.withColumn("print", fingerprint(F.col("words"))).withColumn("shingles", shingle_hashes(F.col("words")))
-    seen = stored(seen.select("doc_id", "start", "n", "print", weighted(F.col("shingles")).alias("weighted")), "prints")
+    seen = stored(seen.select("doc_id", "start", "n", "items", "print", weighted(F.col("shingles")).alias("weighted")), "prints")
 
-    sides = [seen.withColumn("block", F.explode(blocks(F.col("print"), radius))), items.withColumn("block", F.explode(blocks(F.col("item_print"), radius)))]
-    near = sides[0].join(sides[1].select("item_id", "n", "block", "item_print", "item_weighted"), ["n", "block"])
+    sides = [seen.withColumn("item", F.explode("items")).drop("items").withColumn("block", F.explode(blocks(F.col("print"), radius))), items.withColumn("block", F.explode(blocks(F.col("item_print"), radius)))]
+    near = sides[0].join(sides[1].select("item_id", "item", "n", "block", "item_print", "item_weighted"), ["item", "n", "block"])
     agree = F.array_position(F.zip_with(blocks(F.col("print"), radius), blocks(F.col("item_print"), radius), lambda a, b: a == b), True)
     near = near.where((F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius) & (agree == F.col("block.number") + 1))
     both = F.size(F.array_intersect("weighted", "item_weighted"))

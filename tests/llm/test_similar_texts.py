@@ -79,3 +79,24 @@ def test_long_items_are_found_with_a_word_put_in(spark):
     texts = [" ".join([*a, "added", *b, sentence(300 + i, 20)]) for i, (a, b) in enumerate(halves)]
     found = contaminated(documents(spark, texts), benchmark).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(len(items))]
+
+
+def test_leaks_equal_those_of_all_windows(spark):
+    items = [sentence(400 + i, 30 + 15 * (i % 3)) for i in range(12)] + ["so it goes on and on " * 6]
+    texts = [*ODD, *(f"{sentence(500 + i, 12)} {varied(t, every)} {sentence(600 + i, 7)}" for i, t in enumerate(items) for every in (12, 31, 70))]
+    benchmark = spark.createDataFrame([*enumerate(items), (None, items[0])], "item_id long, text string")
+
+    def counted(words):
+        return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+
+    want = set()
+    for doc, text in enumerate(texts):
+        words = (text or "").split()
+        for item, known in enumerate(map(str.split, items)):
+            a = counted(known)
+            for start in range(len(words) - len(known) + 1):
+                b = counted(words[start : start + len(known)])
+                if (a & b).total() >= 0.8 * (a | b).total():
+                    want |= {(doc, item), (doc, None)} if item == 0 else {(doc, item)}
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == want and len(want) > 12
