@@ -46,9 +46,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learn:
     return texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int) -> tuple[list[str], np.ndarray]:
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int, most_chars: int = 25_000_000) -> tuple[list[str], np.ndarray]:
     """Texts and labels of ``labelled_sample`` on the driver, by id."""
-    rows = labelled_sample(documents, labels, label, learn, per_class).collect()
+    rows = labelled_sample(documents, labels, label, learn, per_class, most_chars).collect()
     rows.sort(key=lambda r: r.doc_id)
     return [r.text for r in rows], np.array([r.label for r in rows], dtype=np.int64)
 
