@@ -10,13 +10,13 @@ import os
 
 import pytest
 
-from loanlens.plans import dashboard, insights, model, preparation, quality, repayment, reports
+from loanlens.plans import arrears, dashboard, insights, model, preparation, quality, repayment, reports
 from loanlens.plans.common import reference_sql, reference_sql_names
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 JOBS = {}
-for module in (dashboard, insights, model, preparation, quality, repayment, reports):
+for module in (arrears, dashboard, insights, model, preparation, quality, repayment, reports):
     for name in reference_sql_names():
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
