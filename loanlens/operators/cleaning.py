@@ -5,6 +5,8 @@ All medians are exact (mean of the two middle values for an even count).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,35 @@ def _lit(x: float | None) -> Column:
     return F.lit(x).cast("double")
 
 
-def clean_clientes(clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = AGE_MAX) -> DataFrame:
+def _with_income(clientes: DataFrame, by_occupation: DataFrame) -> DataFrame:
+    """Borrowers with their own income, or the median of their occupation, as ``_ingreso``."""
+    income = F.coalesce(F.col("ingreso_mensual_estimado").cast("double"), F.col("mediana"))
+    return clientes.join(by_occupation, "ocupacion", "left").withColumn("_ingreso", F.when(F.col("ocupacion").isNotNull(), income))
+
+
+@dataclass(frozen=True)
+class RepairMedians:
+    """What repairs borrower records: a median income per occupation, and medians of whole columns."""
+
+    by_occupation: DataFrame
+    columns: dict[str, float | None]
+
+
+def borrower_medians(clientes: DataFrame) -> RepairMedians:
+    by_occupation = group_statistics(exact_medians(clientes, "ingreso_mensual_estimado", ["ocupacion"]))
+    columns = exact_medians(long_form(_with_income(clientes, by_occupation), ["_ingreso", "score_externo"]), "value", ["variable"])
+    return RepairMedians(by_occupation, {r["variable"]: r["mediana"] for r in columns.collect()})
+
+
+def ratio_median(creditos: DataFrame) -> float | None:
+    """Median of the installment-to-income ratios that are not negative."""
+    fitted = exact_medians(creditos.where("relacion_cuota_ingreso >= 0"), "relacion_cuota_ingreso").first()
+    return fitted["mediana"] if fitted else None
+
+
+def clean_clientes(
+    clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = AGE_MAX, medians: RepairMedians | None = None
+) -> DataFrame:
     """Repair borrower rows.
 
     * ``ciudad``: the three known misspellings are replaced as whole values.
@@ -46,17 +76,10 @@ def clean_clientes(clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = A
     * ``edad_sospechosa`` flags ages outside ``[age_min, age_max]``.
 
     The occupation medians are joined as a table.  The medians of the two
-    columns are fitted first and applied as constants.
+    columns are fitted first, unless they are given, and applied as constants.
     """
-    by_occupation = group_statistics(exact_medians(clientes, "ingreso_mensual_estimado", ["ocupacion"]))
-    income = F.coalesce(F.col("ingreso_mensual_estimado").cast("double"), F.col("mediana"))
-    filled = clientes.join(by_occupation, "ocupacion", "left").withColumn(
-        "_ingreso", F.when(F.col("ocupacion").isNotNull(), income)
-    )
-    columns = exact_medians(long_form(filled, ["_ingreso", "score_externo"]), "value", ["variable"])
-    medians = {r["variable"]: r["mediana"] for r in columns.collect()}
-
-    return filled.select(
+    fitted = medians or borrower_medians(clientes)
+    return _with_income(clientes, fitted.by_occupation).select(
         "cliente_id",
         "email_hash",
         "fecha_registro",
@@ -66,9 +89,9 @@ def clean_clientes(clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = A
         "estrato",
         "nivel_educativo",
         "ocupacion",
-        F.coalesce("_ingreso", _lit(medians.get("_ingreso"))).alias("ingreso_mensual_estimado"),
+        F.coalesce("_ingreso", _lit(fitted.columns.get("_ingreso"))).alias("ingreso_mensual_estimado"),
         "canal_adquisicion",
-        F.coalesce(F.col("score_externo").cast("double"), _lit(medians.get("score_externo"))).alias("score_externo"),
+        F.coalesce(F.col("score_externo").cast("double"), _lit(fitted.columns.get("score_externo"))).alias("score_externo"),
         "tiene_producto_ahorro",
         "numero_dependientes",
         "dispositivo_principal",
@@ -80,14 +103,16 @@ def clean_clientes(clientes: DataFrame, age_min: int = AGE_MIN, age_max: int = A
 
 
 def clean_creditos(creditos: DataFrame, rate_outlier: float = RATE_OUTLIER) -> DataFrame:
+    """Repair credit rows by the median of their own non-negative ratios, which is fitted first."""
+    return repair_creditos(creditos, ratio_median(creditos), rate_outlier)
+
+
+def repair_creditos(creditos: DataFrame, rci_median: float | None, rate_outlier: float = RATE_OUTLIER) -> DataFrame:
     """Repair credit rows: unknown product, negative installment-to-income ratio, rate flag.
 
-    The median of the non-negative ratios is fitted first and applied as a
-    constant.
+    Looks at one row at a time, so it takes streams as well.
     """
     rci = F.col("relacion_cuota_ingreso")
-    fitted = exact_medians(creditos.where(rci >= 0), "relacion_cuota_ingreso").first()
-    rci_median = fitted["mediana"] if fitted else None
     columns = [
         F.coalesce(F.col("producto_credito"), F.lit(UNKNOWN_PRODUCT)).alias("producto_credito")
         if c == "producto_credito"

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -312,26 +312,37 @@ def fit_forest(
     seed: int = 42,
 ) -> PipelineModel:
     """Random forest with balanced weights; missing inputs take the given (full-data) medians."""
+    forest = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", seed=seed)
+    return _fit_trees(train, codes, medians, forest)
+
+
+def fit_boosted(
+    train: DataFrame,
+    codes: dict[str, list[str]],
+    medians: dict[str, float | None],
+    max_depth: int,
+    learning_rate: float,
+    num_trees: int = 20,
+    min_leaf: int = 15,
+    seed: int = 42,
+) -> PipelineModel:
+    """Gradient-boosted trees with balanced weights; missing inputs take the given medians."""
+    boosted = GBTClassifier(maxIter=num_trees, maxDepth=max_depth, stepSize=learning_rate, minInstancesPerNode=min_leaf, seed=seed)
+    return _fit_trees(train, codes, medians, boosted)
+
+
+def _fit_trees(
+    train: DataFrame, codes: dict[str, list[str]], medians: dict[str, float | None], trees: RandomForestClassifier | GBTClassifier
+) -> PipelineModel:
+    """Fits trees on inputs in their own units: splits do not depend on scale."""
     weighted = class_weights(train)
     st = ScalerStats(
         medians=medians,
         means={c: 0.0 for c in MODEL_INPUTS},
         stds={c: 1.0 for c in MODEL_INPUTS},
     )
-    stages = [
-        *preprocessing_stages(train, codes, st),
-        RandomForestClassifier(
-            featuresCol="features",
-            labelCol=LABEL,
-            weightCol="peso",
-            numTrees=num_trees,
-            maxDepth=max_depth,
-            minInstancesPerNode=min_leaf,
-            featureSubsetStrategy="sqrt",
-            maxBins=128,
-            seed=seed,
-        ),
-    ]
+    trees = trees.setFeaturesCol("features").setLabelCol(LABEL).setWeightCol("peso").setMaxBins(128)
+    stages = [*preprocessing_stages(train, codes, st), trees]
     return Pipeline(stages=stages).fit(weighted.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
@@ -406,14 +417,19 @@ def classification_report(scored: DataFrame, prob_col: str = "p", label: str = L
     return metrics.select(F.explode(rows).alias("r")).select("r.*")
 
 
+def missing_inputs(max_names: int = 5) -> Column:
+    """Names of the first model inputs that a row lacks."""
+    missing = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in MODEL_INPUTS])
+    return F.slice(F.filter(missing, lambda x: x.isNotNull()), 1, max_names)
+
+
 def imputed_fields(requests: DataFrame, max_names: int = 5) -> DataFrame:
     """Per request: number of supplied inputs and the first missing input names."""
-    missing = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in MODEL_INPUTS])
     supplied = sum((F.when(F.col(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in MODEL_INPUTS), F.lit(0))
     return requests.select(
         "credito_id",
         supplied.cast("int").alias("campos_provistos"),
-        F.slice(F.filter(missing, lambda x: x.isNotNull()), 1, max_names).alias("campos_imputados"),
+        missing_inputs(max_names).alias("campos_imputados"),
     )
 
 

@@ -9,6 +9,7 @@ change.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -27,6 +28,7 @@ from loanlens.operators.dashboard import band_summary as _band_summary, baseline
 from loanlens.operators.dataset import build_unlabelled_credits
 from loanlens.operators.events import FEATURE_COLUMNS, event_features_asof
 from loanlens.operators.ranks import auc_by_rank as _auc_by_rank
+from loanlens.operators.scoring import save_repairs
 from loanlens.plans.common import dataset, intermediate, output_dir, tables, written
 from loanlens.plans.preparation import stored_dataset
 from loanlens.plans.versions import published
@@ -149,11 +151,17 @@ def _write_fitted(spark: SparkSession, tables_dir: str, base: str) -> None:
         F.lit("mora_30").alias("target"),
     )
     write_table(facts, f"{base}/hechos")
+    save_repairs(*(read_table(spark, tables_dir, t) for t in ("clientes", "creditos")), base)
+
+
+def saved_scorer(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the stored logistic scorer of the tables as they are now; it is fitted only where there is none."""
+    return published(spark, tables_dir, "modelo_riesgo", lambda path: _write_fitted(spark, tables_dir, path))
 
 
 def fitted_model(spark: SparkSession, tables_dir: str) -> FittedRiskModel:
-    """The stored logistic scorer of the tables as they are now; it is fitted only where there is none."""
-    base = published(spark, tables_dir, "modelo_riesgo", lambda path: _write_fitted(spark, tables_dir, path))
+    """The stored logistic scorer with its facts."""
+    base = saved_scorer(spark, tables_dir)
     facts, probabilities, medians = (written(spark, f"{base}/{part}") for part in ("hechos", "prob_test", "medianas"))
     return FittedRiskModel(PipelineModel.load(f"{base}/pipeline"), facts, probabilities, medians)
 
@@ -314,6 +322,36 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "rango int, variable string, importancia double")
 
 
+def tune_boosted_model(
+    spark: SparkSession, tables_dir: str, depths: Sequence[int] = (3, 5), learning_rates: Sequence[float] = (0.1, 0.3), k: int = 5
+) -> DataFrame:
+    """Cross-validated AUC of boosted trees under every pair of settings, and the test AUC of the best pair.
+
+    Medians that fill missing inputs come from the credits that a model learns from, so
+    neither a held-out fold nor the test credits take part in choosing.
+    """
+    ds = stored_dataset(spark, tables_dir)
+    codes = m.collect_codes(m.label_encoding(ds))
+    train, test = _split_rows(spark, tables_dir, ds)
+    tagged = _fold_rows(spark, tables_dir, train, k)
+    learning = [tagged.where(F.col("fold") != fold).drop("fold") for fold in range(k)]
+    medians = _side_by_side([lambda rows=rows: m.collect_medians(m.input_medians(rows, m.NUMERIC_INPUTS)) for rows in [*learning, train]])
+    settings = list(itertools.product(depths, learning_rates))
+
+    def fold_auc(fold: int, depth: int, rate: float) -> float:
+        model = m.fit_boosted(learning[fold], codes, medians[fold], depth, rate, seed=SEED)
+        return m.test_auc(model, tagged.where(F.col("fold") == fold)).first()["auc"]
+
+    aucs = _side_by_side([functools.partial(fold_auc, fold, *setting) for setting in settings for fold in range(k)])
+    # A fold without credits of both classes has no AUC.
+    known = [[auc for auc in aucs[i * k : (i + 1) * k] if auc is not None] for i in range(len(settings))]
+    means = [sum(values) / len(values) if values else None for values in known]
+    best = max(range(len(settings)), key=lambda i: (means[i] is not None, means[i] or 0.0, -i))
+    auc_test = m.test_auc(m.fit_boosted(train, codes, medians[k], *settings[best], seed=SEED), test).first()["auc"]
+    rows = [(i + 1, *setting, means[i], i == best, auc_test if i == best else None) for i, setting in enumerate(settings)]
+    return spark.createDataFrame(rows, "candidato int, profundidad int, tasa_aprendizaje double, auc_cv double, elegido boolean, auc_test double")
+
+
 def compare_risk_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression vs random forest: test AUC, 5-fold CV mean and std; writes the metrics record."""
     ds, codes, full_medians, train, test, forest = _forest(spark, tables_dir)

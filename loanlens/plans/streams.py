@@ -6,7 +6,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans.common import checkpoint_dir, maintained_dir, written
+from loanlens.operators.cleaning import clean_clientes
+from loanlens.operators.events import event_features
+from loanlens.operators.scoring import load_scorer
+from loanlens.plans.common import checkpoint_dir, intermediate, maintained_dir, written
+from loanlens.plans.model import saved_scorer
+from loanlens.sources.tables import read_table
 from loanlens.streaming import jobs
 
 
@@ -44,3 +49,24 @@ def delinquency_label_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         _paired_checkpoint(spark, tables_dir, "target_stream", out),
     )
     return written(spark, out)
+
+
+def credit_scoring_stream(spark: SparkSession, tables_dir: str, scorer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Scores of all credits that have arrived, by a saved scorer (all available input processed).
+
+    Without ``scorer_dir`` the stored scorer of the tables is used.  Every scorer has
+    a table of its own, so that equal credits in one table have equal scores.
+    """
+    base = scorer_dir or saved_scorer(spark, tables_dir)
+    scorer = load_scorer(spark, base)
+    out = out_dir or maintained_dir(spark, tables_dir, f"creditos_puntuados/{base.rstrip('/').rpartition('/')[2]}")
+    jobs.credit_scoring_stream(
+        spark,
+        jobs.stream_source_path(tables_dir, "creditos"),
+        scorer,
+        intermediate(clean_clientes(read_table(spark, tables_dir, "clientes"), medians=scorer.repairs), tables_dir, "clientes_reparados"),
+        intermediate(event_features(read_table(spark, tables_dir, "eventos_app")), tables_dir, "features_eventos"),
+        out,
+        _paired_checkpoint(spark, tables_dir, "creditos_puntuados", out),
+    )
+    return written(spark, out)

@@ -1,6 +1,6 @@
-"""Incremental maintenance of per-borrower features and per-credit labels.
+"""Incremental maintenance of per-borrower features and per-credit labels, and scoring of arriving credits.
 
-Both jobs read a table folder as a file stream, keep their aggregation state
+The first two jobs read a table folder as a file stream, keep their aggregation state
 in the checkpoint, and publish the full result table after every micro-batch
 (complete output mode, written by ``foreachBatch`` with overwrite).  Because
 every publication is a whole, idempotent overwrite computed from the
@@ -12,6 +12,9 @@ before its commit is replayed from the same state.
 Arrival order does not matter: the state holds sums, minima, maxima and
 "best record" maxima, which are order-independent, and late rows still
 count because no watermark ever drops state.
+
+Scores need no state.  They are appended by Spark's file sink, whose log names
+the files of every finished micro-batch, so a repeated batch adds nothing.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from loanlens.operators.events import CUT_DATE, FEATURE_COLUMNS, _finish, _indicators, _MEASURES
+from loanlens.operators.scoring import SavedScorer, score_credits
 from loanlens.operators.target import HORIZON, LATE_DAYS, MIN_OBSERVED, build_target
 from loanlens.sources.tables import SCHEMAS
 
@@ -39,11 +44,11 @@ def _read_stream(spark: SparkSession, source: str, name: str, max_files: int | N
 
 
 def _run(query_df: DataFrame, publish, checkpoint: str, available_now: bool, timeout_s: float | None):
-    writer = (
-        query_df.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
+    return _start(query_df.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now, timeout_s)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool, timeout_s: float | None):
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination(timeout_s)
@@ -125,3 +130,25 @@ def delinquency_label_stream(
         label.write.mode("overwrite").parquet(output_path)
 
     return _run(state, publish, checkpoint, available_now, timeout_s)
+
+
+def credit_scoring_stream(
+    spark: SparkSession,
+    source: str,
+    scorer: SavedScorer,
+    borrowers: DataFrame,
+    features: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    timeout_s: float | None = None,
+):
+    """Score every credit as it arrives, with a scorer fitted earlier, and append it to the table at ``output_path``.
+
+    ``borrowers`` are repaired records and ``features`` their event features, both read
+    anew for every micro-batch: pass written tables.
+    """
+    scores = score_credits(scorer, _read_stream(spark, source, "creditos", max_files_per_trigger), borrowers, features)
+    writer = scores.writeStream.outputMode("append").format("parquet").option("path", output_path)
+    return _start(writer, checkpoint, available_now, timeout_s)
