@@ -57,6 +57,14 @@ def intermediate(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
     return written(df.sparkSession, path)
 
 
+def spread(df: DataFrame, tables_dir: str, name: str, key: str = "credito_id") -> DataFrame:
+    """``df`` written and read back like ``intermediate``, dealt by ``key`` into one file for each core.
+
+    A fit computes much on every row, and a table of few bytes in few files would keep most cores idle.
+    """
+    return intermediate(df.repartition(df.sparkSession.sparkContext.defaultParallelism, key), tables_dir, name)
+
+
 def checkpoint_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/{_tag(tables_dir)}/{name}"
 

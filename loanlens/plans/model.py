@@ -29,7 +29,7 @@ from loanlens.operators.dataset import build_unlabelled_credits
 from loanlens.operators.events import FEATURE_COLUMNS, event_features_asof
 from loanlens.operators.ranks import auc_by_rank as _auc_by_rank
 from loanlens.operators.scoring import save_repairs
-from loanlens.plans.common import dataset, intermediate, output_dir, tables, written
+from loanlens.plans.common import dataset, intermediate, output_dir, spread, tables, written
 from loanlens.plans.preparation import stored_dataset
 from loanlens.plans.versions import published
 from loanlens.sources.tables import read_table, write_table
@@ -113,14 +113,14 @@ def _split_rows(spark: SparkSession, tables_dir: str, ds: DataFrame, seed: int =
     each time and cuts the lineage.
     """
     split = m.stratified_split(ds, seed=seed).select("credito_id", "conjunto")
-    tagged = intermediate(ds.join(split, "credito_id", "inner"), tables_dir, "particion")
+    tagged = spread(ds.join(split, "credito_id", "inner"), tables_dir, "particion")
     return tagged.where(F.col("conjunto") == "train").drop("conjunto"), tagged.where(F.col("conjunto") == "test").drop("conjunto")
 
 
 def _fold_rows(spark: SparkSession, tables_dir: str, ds: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
     """The dataset with its stratified fold, written once: every fold's fits read it."""
     folds = m.stratified_folds(ds, k=k, seed=seed).select("credito_id", "fold")
-    return intermediate(ds.join(folds, "credito_id", "inner"), tables_dir, "pliegues")
+    return spread(ds.join(folds, "credito_id", "inner"), tables_dir, "pliegues")
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.operators import modeling as m
 from loanlens.operators.cleaning import clean_creditos
@@ -78,3 +79,11 @@ def test_band_summary_covers_the_scored_dataset(spark, sf001):
     scored = model.scored_dataset(spark, sf001)
     bands = band_summary(scored).toPandas()
     assert bands["n_creditos"].sum() == scored.count() and list(bands["banda_riesgo"]) == sorted(bands["banda_riesgo"])
+
+
+def test_fits_read_one_file_for_each_core(spark):
+    rows = spark.range(1000).select(F.col("id").alias("credito_id"), (F.col("id") % 4 == 0).cast("int").alias(m.LABEL)).coalesce(1)
+    train, test = model._split_rows(spark, "split-of-few-rows", rows)
+    folds = model._fold_rows(spark, "folds-of-few-rows", rows)
+    assert train.rdd.getNumPartitions() == folds.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert (train.count(), test.count(), folds.count()) == (800, 200, 1000)
