@@ -299,7 +299,7 @@ def out_of_time_validation(spark: SparkSession, tables_dir: str, train_share: fl
     """
     known = event_features_asof(*(read_table(spark, tables_dir, t) for t in ("creditos", "eventos_app"))).select("credito_id", *FEATURE_COLUMNS)
     ds = stored_dataset(spark, tables_dir).drop(*FEATURE_COLUMNS).join(known, "credito_id", "left").fillna(0, subset=FEATURE_COLUMNS)
-    ds = intermediate(ds.withColumn("_instant", F.expr("unix_micros(CAST(fecha_desembolso AS TIMESTAMP))")), tables_dir, "en_el_tiempo")
+    ds = spread(ds.withColumn("_instant", F.expr("unix_micros(CAST(fecha_desembolso AS TIMESTAMP))")), tables_dir, "en_el_tiempo")
     early = monitoring.first_part(ds, "_instant", "credito_id", train_share)
     train, test = ds.where(early), ds.where(~early)
     model = m.fit_logistic(train, m.collect_codes(m.label_encoding(train)))
