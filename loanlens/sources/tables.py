@@ -147,11 +147,15 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return texts.select(*[_typed(field) for field in SCHEMAS[name].fields])
 
 
+#: Most rows of one CSV file.  Quoted fields may hold line breaks, so a file is read by one task from its start.
+CSV_FILE_ROWS = 500_000
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing what a previous run of the same job wrote."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        writer.options(header=True, escape='"', nullValue="", emptyValue='""', **exact).csv(path)
+        writer.options(header=True, escape='"', nullValue="", emptyValue='""', maxRecordsPerFile=CSV_FILE_ROWS, **exact).csv(path)
     else:
         writer.format(fmt).save(path)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 
+from loanlens.sources import tables
 from loanlens.sources.tables import read_csv_table, read_table, write_table
 
 HEADER = "ocupacion,cliente_id,email_hash,fecha_registro,ciudad,edad,genero,estrato,nivel_educativo,ingreso_mensual_estimado,canal_adquisicion,score_externo,tiene_producto_ahorro,numero_dependientes,dispositivo_principal"
@@ -50,3 +52,13 @@ def test_round_trip(spark, scratch, sf0001, name):
     write_table(table, path, fmt="csv")
     back = read_csv_table(spark, path, name)
     assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
+
+
+def test_files_stay_small(spark, scratch, sf0001, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_FILE_ROWS", 40)
+    table = read_table(spark, sf0001, "clientes").coalesce(1)
+    path = os.path.join(scratch, "small-files")
+    write_table(table, path, fmt="csv")
+    assert len(glob.glob(f"{path}/*.csv")) == -(-table.count() // 40) > 1
+    back = read_csv_table(spark, path, "clientes")
+    assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
