@@ -14,7 +14,7 @@ from loanlens.llm.labelled import labelled_texts
 from loanlens.llm.mixing import mix_documents, mixed_sources, word_count
 from loanlens.llm.page_text import element_weights, main_text
 from loanlens.llm.personal_data import mask_personal_data, with_personal_data
-from loanlens.llm.rule_statistics import fit_rules, statistics
+from loanlens.llm.rule_statistics import counted_texts, fit_rules, learned_rules, rule_statistics, statistics
 from loanlens.llm.toxicity import fit_toxicity, toxicity_model
 from loanlens.llm.url_filter import judged_urls, page_labels
 from tests.llm.rows import ODD, documents, sentence
@@ -170,3 +170,18 @@ def test_models_tell_held_out_texts_apart():
     assert fit_toxicity([], np.zeros(0, int)).score(pa.array(["x"]))[0] == pytest.approx(0.5)
 
 
+
+
+def test_all_labelled_texts_teach_the_rules(spark):
+    # Made up: 6,500 plain texts and 40 loud ones with the last ids.
+    words = [f"{chr(97 + k % 26)}{k}x" for k in range(60)]
+    plain, loud = (F.concat_ws(" ", *[F.concat(F.lit(w), F.col("id"), F.lit(end)) for w in words]) for end in ("lorem", "#$%&"))
+    table = spark.range(6540).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 6500, plain).otherwise(F.upper(loud)).alias("text"))
+    labels = table.select("doc_id", (F.col("doc_id") < 6500).cast("int").alias("quality"))
+    counted = counted_texts(table)
+    model = learned_rules(counted, labels)
+    assert model.forest.rows == 256
+    judged = rule_statistics(counted, model).select("doc_id", "kept").collect()
+    assert sum(r.kept for r in judged if r.doc_id < 6500) >= 0.995 * 6500 and not any(r.kept for r in judged if r.doc_id >= 6500)
+    none = learned_rules(counted, labels.where("quality = 0"))
+    assert none.forest is None
