@@ -1,17 +1,21 @@
-"""Near-duplicate documents by an inverted join over the coordinates of MinHash signatures.
+"""Near-duplicate documents by an inverted join over bands of MinHash signatures.
 
 Two documents whose shingle sets have the wanted similarity agree in most of the
-64 coordinates of their signatures.  Every document is posted under its rarest
-coordinate values only: so many that a partner with enough agreements must stand
-under one of them as well.  Pairs from the postings count their agreements over the
-whole signature, and those with enough are confirmed on their full shingle sets.
+64 coordinates of their signatures.  The coordinates are dealt into one band more than
+such a pair may differ in, so it agrees in a whole band at least.  Every document is
+posted under the bands that another one shares.  Pairs from the postings count their
+agreements over the whole signature, and those with enough are confirmed on their full
+shingle sets.
 
 Groups of copies are never expanded into pairs.  Equal sets are one node.  First, each
-document meets two documents per posting, and the best ones are confirmed.  One of the
-two is the most typical, whose coordinate values most others share: nearly all of a
+document meets two documents per posting, and the best one is confirmed.  One of the
+two is the most typical, whose bands most others share: nearly all of a
 large group are similar to it.  Only pairs that these links leave apart are compared
 after that.
 
+Postings hold ids only.  Signatures and sketches join the pairs and the few postings
+that need them, so the data moved grows with the documents.
+
 Such pairs are many where documents come close to the wanted similarity without
 reaching it.  A sketch of each set keeps one parity bit for each of 512 classes of
 shingles.  Two sketches differ in no more bits than their sets differ in shingles, so
@@ -69,8 +73,18 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.r_[np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)][offsets])
 
 
-def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """Size and identity of every document's shingle set, its signature, the signature cut to a byte a coordinate, and its sketch."""
+def band_keys(lowest: np.ndarray, bands: int) -> np.ndarray:
+    """A hash of every band of every signature; band ``i`` has the coordinates of the bits ``i``, ``i + bands`` and so on."""
+    ordered = lowest[:, [coordinate(bit) for bit in range(COORDINATES)]].astype(np.uint64)
+    keys = np.tile(mixed(np.arange(1, bands + 1, dtype=np.uint64)), (len(lowest), 1))
+    for first in range(0, COORDINATES, bands):
+        values = ordered[:, first : first + bands]
+        keys[:, : values.shape[1]] = mixed(keys[:, : values.shape[1]] + values)
+    return keys
+
+
+def signatures(documents: DataFrame, words: int, bands: int) -> DataFrame:
+    """Size and identity of every document's shingle set, the bands of its signature, the signature cut to a byte a coordinate, and its sketch."""
     bits = 1 << SKETCH_POWER
 
     def long_lists(rows: np.ndarray) -> pa.ListArray:
@@ -86,32 +100,34 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
             if len(full):
                 for k, factor in enumerate(FACTORS):
                     lowest[full, k] = np.minimum.reduceat(shingles * factor, offsets[full]) >> np.uint64(32)
-            coords = pa.ListArray.from_arrays(np.arange(0, lowest.size + 1, COORDINATES, dtype=np.int32), lowest.view(np.int32).ravel())
             brief = long_lists(mixed(lowest.astype(np.uint64)).astype(np.uint8))
             places = np.repeat(np.arange(part.num_rows), np.diff(offsets)) * bits + (mixed(shingles) >> np.uint64(64 - SKETCH_POWER)).astype(np.int64)
             sketch = long_lists(np.packbits(np.bincount(places, minlength=part.num_rows * bits).reshape(-1, bits) & 1, axis=1))
             identity = [pa.array(sums(mixed(shingles ^ np.uint64(salt)), offsets).view(np.int64)) for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(np.diff(offsets).astype(np.int64)), *identity, coords, brief, sketch], ["doc_id", "n_shingles", "set_a", "set_b", "coords", "brief", "sketch"]
+                [part.column(0), pa.array(np.diff(offsets).astype(np.int64)), *identity, long_lists(band_keys(lowest, bands)), brief, sketch],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "brief", "sketch"],
             )
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, coords array<int>, brief array<bigint>, sketch array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, brief array<bigint>, sketch array<bigint>"
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def full_sets(documents: DataFrame, words: int) -> DataFrame:
+def full_sets(texts: DataFrame, words: int) -> DataFrame:
+    """``a``, ``b`` and the shingle set of the row's ``text``."""
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches):
-            shingles, offsets = shingle_sets(part.column(1), words)
+            shingles, offsets = shingle_sets(part.column(2), words)
             sets = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column(0), sets], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), sets], ["a", "b", "shingles"])
 
-    return documents.select("doc_id", "text").mapInArrow(collect, "id bigint, shingles array<bigint>")
+    return texts.select("a", "b", "text").mapInArrow(collect, "a bigint, b bigint, shingles array<bigint>")
 
 
-def place_bit(place: int) -> int:
-    """The bit of a coordinate in the masks below."""
-    return 1 << (8 * (place % 8) + place // 8)
+def coordinate(bit: int) -> int:
+    """The coordinate that a bit of the masks below stands for."""
+    return 8 * (bit % 8) + bit // 8
 
 
 def agreements() -> Column:
@@ -141,28 +157,26 @@ def least_agreements(similarity: float, lost: float = 1e-4) -> int:
     return t - 1
 
 
-def postings(signed: DataFrame, least: int) -> DataFrame:
-    """(key, earlier, id, n, posted, typical) and the signature's bytes and sketch of every document under its rarest coordinate values.
+def bands_agreed(equal: Column, bands: int) -> Column:
+    """Mask of the bands in which all coordinates of the mask ``equal`` are set."""
+    signed = lambda mask: mask if mask < 1 << 63 else mask - (1 << 64)
+    agreed = equal.bitwiseAND(F.lit(signed((1 << bands) - 1)))
+    for first in range(bands, COORDINATES, bands):
+        # The last coordinates may not reach all bands.
+        without = ((1 << 64) - 1) ^ ((1 << min(bands, COORDINATES - first)) - 1)
+        agreed = agreed.bitwiseAND(F.shiftrightunsigned(equal, first).bitwiseOR(F.lit(signed(without))))
+    return agreed
+
 
-    Values that no other document has are left out first.  Of the rest, a pair with
-    ``least`` agreements shares one even without the ``least - 1`` most frequent.
-    ``posted`` is the mask of the coordinates that the document stands under, ``earlier``
-    that of all coordinates before the posting's own, and ``typical`` how often the
-    document's values occur in all.
+def postings(nodes: DataFrame) -> DataFrame:
+    """(key, band, id, typical) of every document under each band that another document shares.
+
+    ``typical`` is how often the document's bands occur in all.
     """
-    elements = signed.select("doc_id", F.posexplode("coords").alias("place", "value")).select(
-        "doc_id", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("key")
-    )
+    elements = nodes.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "key"))
     times = stored(elements.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "frequencies")
-    shared = elements.join(times, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("keys"), F.sum("times").alias("typical")).where(F.size("keys") >= least)
-    bits = [place_bit(k) for k in range(COORDINATES)]
-    signed_long = lambda x: x if x < 1 << 63 else x - (1 << 64)
-    of_place = lambda key, values: F.get(F.array(*(F.lit(signed_long(v)).cast("long") for v in values)), F.shiftrightunsigned(key, 32).cast("int"))
-    keys = F.slice("keys.key", F.lit(1), F.size("keys") - (least - 1))
-    posted = shared.select("doc_id", "typical", keys.alias("keys")).withColumn("posted", F.aggregate("keys", F.lit(0).cast("long"), lambda mask, key: mask.bitwiseOR(of_place(key, bits))))
-    posted = posted.select("doc_id", "typical", "posted", F.explode("keys").alias("key")).withColumn("earlier", of_place(F.col("key"), [b - 1 for b in bits]))
-    longs = [F.get(array, F.lit(k)).alias(c) for array, names in (("brief", BYTES), ("sketch", PARITIES)) for k, c in enumerate(names)]
-    table = stored(posted.join(signed.select("doc_id", F.col("n_shingles").alias("n"), *longs), "doc_id").withColumnRenamed("doc_id", "id"), "postings")
+    shared = elements.join(times, "key").groupBy("id").agg(F.collect_list(F.struct("key", "band")).alias("keys"), F.sum("times").alias("typical"))
+    table = stored(shared.select("id", "typical", F.inline("keys")), "postings")
     discard(times)
     return table
 
@@ -176,25 +190,32 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     words are linked with nothing.  Rows that repeat an id are copies of one document.
     """
     per_cent = round(100 * similarity)
-    signed = stored(signatures(documents, words), "signatures")
+    least = least_agreements(similarity)
+    bands = COORDINATES - least + 1
+    signed = stored(signatures(documents, words, bands), "signatures")
     identity = ["n_shingles", "set_a", "set_b"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*identity).agg(F.min("doc_id").alias("id")), "classes")
     # Smaller sets are similar enough only when equal.
     least_size = math.ceil(per_cent / (100 - per_cent)) if per_cent < 100 else 2**62
     nodes = stored(signed.join(classes.where(F.col("n_shingles") >= least_size).select(F.col("id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]), "nodes")
-    least = least_agreements(similarity)
-    posted = postings(nodes, least)
-    discard(nodes)
+    posted = postings(nodes)
+    longs = [F.get(array, F.lit(k)).alias(c) for array, names in (("brief", BYTES), ("sketch", PARITIES)) for k, c in enumerate(names)]
+    carried = nodes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), *longs)
+    others = lambda rows: rows.select(*[F.col(c).alias(f"o_{c}") for c in rows.columns])
 
     def links(pairs: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` whose full sets are similar enough; only texts of documents in a pair are read again."""
         pairs = stored(pairs, "pairs")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(full_sets(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]), words), "sets")
-        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+        texts = documents.select("doc_id", "text")
+
+        def sets(wanted: DataFrame) -> DataFrame:
+            return full_sets(texts.join(wanted, F.col("doc_id") == F.col("a")).dropDuplicates(["a", "b"]), words)
+
+        led = sets(pairs).withColumnRenamed("shingles", "x")
+        leading = sets(pairs.select(F.col("b").alias("a"), "b").distinct()).select("b", F.col("shingles").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
-        found = stored(both.where(common * 100 >= per_cent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
-        discard(pairs, sets)
+        found = stored(led.join(leading, "b").where(common * 100 >= per_cent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+        discard(pairs)
         return found
 
     n, o_n = F.col("n"), F.col("o_n")
@@ -205,18 +226,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
         & (least_difference() * (100 + per_cent) <= (n + o_n) * (100 - per_cent))
         & (F.bit_count(equal) >= least)
     )
-    carried = ["id", "n", *BYTES, *PARITIES, "posted"]
-    others = lambda columns: [F.col(c).alias(f"o_{c}") for c in columns]
-
-    def best_leaders(order: Column) -> DataFrame:
-        """Every document with the best of the documents that lead its postings, the first ones by ``order``."""
-        leaders = posted.groupBy("key").agg(F.min_by(F.struct(*carried), order).alias("o"), F.count("*").alias("members"))
-        leaders = leaders.where("members > 1").select("key", "o.*").select("key", *others(carried))
-        met = posted.join(leaders, "key").where((F.col("id") != F.col("o_id")) & possible)
-        return met.groupBy("id").agg(F.max(F.struct(F.bit_count(equal), "o_id")).alias("best")).select(F.col("id").alias("a"), F.col("best.o_id").alias("b"))
-
-    typical, any_other = F.struct(-F.col("typical"), F.xxhash64("id")), F.struct(F.xxhash64("key", "id"))
-    near = links(best_leaders(typical).unionAll(best_leaders(any_other)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    # Every document with the best of the documents that lead its postings: the most typical one, and any other.
+    leaders = posted.groupBy("key").agg(
+        F.array(F.min_by("id", F.struct(-F.col("typical"), F.xxhash64("id"))), F.min_by("id", F.xxhash64("id"))).alias("leaders")
+    )
+    led = posted.join(leaders, "key").select("id", F.explode("leaders").alias("o_id")).where("id != o_id").distinct()
+    met = led.join(carried, "id").join(others(carried), "o_id").where(possible)
+    best = met.groupBy("id").agg(F.max(F.struct(F.bit_count(equal), "o_id")).alias("best"))
+    near = links(best.select(F.col("id").alias("a"), F.col("best.o_id").alias("b")))
     labels = connected_components(near)
 
     # Members of a posting's largest component are compared with those of others only.
@@ -225,14 +243,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     sizes = grouped.groupBy("key", "component").agg(F.count("*").alias("members"))
     most = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("most"))
     tasks = F.ceil(F.col("all") * (F.col("all") - F.col("most")) / COMPARISONS).cast("int")
-    left = stored(grouped.join(most.where("most < all").select("key", "main", tasks.alias("tasks")), "key"), "left")
-    discard(grouped)
+    left = grouped.join(most.where("most < all").select("key", "main", tasks.alias("tasks")), "key").drop("typical")
+    left = stored(left.join(carried, "id"), "left")
+    discard(grouped, nodes)
     few = left.where("component != main").withColumn("task", F.pmod(F.xxhash64("id"), "tasks").cast("int"))
-    met = left.select(F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("o_task"), *others(["key", "component", *carried]))
+    met = left.select(F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("o_task"), "*").select("o_task", *[F.col(c).alias(f"o_{c}") for c in ("key", "component", *carried.columns)])
     once = (F.col("component") != F.col("o_component")) & ((F.col("o_component") == F.col("main")) | (F.col("component") < F.col("o_component")))
     # A pair counts where it first agrees.  Equal bytes of unequal values may come before, so the second place counts too.
-    shared = equal.bitwiseAND(F.col("posted")).bitwiseAND(F.col("o_posted"))
-    first = F.bit_count(shared.bitwiseAND(F.col("earlier"))) <= 1
+    earlier = F.expr("shiftleft(1L, band) - 1")
+    first = F.bit_count(bands_agreed(equal, bands).bitwiseAND(earlier)) <= 1
     apart = few.join(met, (F.col("key") == F.col("o_key")) & (F.col("task") == F.col("o_task")) & once & possible & first)
     far = links(apart.select(F.col("id").alias("a"), F.col("o_id").alias("b")).distinct())
     labels = connected_components(near.unionAll(far))

@@ -6,7 +6,7 @@ import hashlib
 from collections import Counter
 
 from loanlens.llm.decontamination import contaminated, without_benchmark
-from loanlens.llm.near_duplicates import near_duplicates, one_of_each_group
+from loanlens.llm.near_duplicates import near_duplicates, one_of_each_group, postings, signatures
 from loanlens.llm.repeated_passages import repeated_passages
 from tests.llm.rows import ODD, documents, sentence
 
@@ -36,6 +36,14 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.values())
 
 
+def test_documents_that_only_share_a_phrase_are_hardly_posted(spark):
+    phrase = sentence(700, 12)
+    texts = [f"{phrase} {sentence(701 + i, 90)}" for i in range(40)]
+    copies = [sentence(800, 90), sentence(800, 90) + " more"]
+    posted = [r["id"] for r in postings(signatures(documents(spark, texts + copies), 2, 27)).collect()]
+    assert sum(i < len(texts) for i in posted) < len(texts) and {40, 41} <= set(posted)
+
+
 def test_one_of_each_group_keeps_the_columns(spark):
     table = documents(spark, [sentence(1, 50), sentence(1, 50), sentence(2, 50), None])
     kept = one_of_each_group(table)
