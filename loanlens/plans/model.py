@@ -26,7 +26,7 @@ from loanlens.operators import modeling as m
 from loanlens.operators import monitoring
 from loanlens.operators.dashboard import band_summary as _band_summary, baseline_probability, risk_bands as _risk_bands
 from loanlens.operators.dataset import build_unlabelled_credits
-from loanlens.operators.events import FEATURE_COLUMNS, event_features_asof
+from loanlens.operators.events import FEATURE_COLUMNS, event_features_asof as _event_features_asof
 from loanlens.operators.ranks import auc_by_rank as _auc_by_rank
 from loanlens.operators.scoring import save_repairs
 from loanlens.plans.common import dataset, intermediate, output_dir, spread, tables, written
@@ -297,7 +297,7 @@ def out_of_time_validation(spark: SparkSession, tables_dir: str, train_share: fl
 
     Event features are those known at disbursement.
     """
-    known = event_features_asof(*(read_table(spark, tables_dir, t) for t in ("creditos", "eventos_app"))).select("credito_id", *FEATURE_COLUMNS)
+    known = _event_features_asof(*(read_table(spark, tables_dir, t) for t in ("creditos", "eventos_app"))).select("credito_id", *FEATURE_COLUMNS)
     ds = stored_dataset(spark, tables_dir).drop(*FEATURE_COLUMNS).join(known, "credito_id", "left").fillna(0, subset=FEATURE_COLUMNS)
     ds = spread(ds.withColumn("_instant", F.expr("unix_micros(CAST(fecha_desembolso AS TIMESTAMP))")), tables_dir, "en_el_tiempo")
     early = monitoring.first_part(ds, "_instant", "credito_id", train_share)
