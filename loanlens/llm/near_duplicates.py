@@ -1,17 +1,18 @@
 """Near-duplicate documents by an inverted join over bands of MinHash signatures.
 
-Two documents whose shingle sets have the wanted similarity agree in most of the
-64 coordinates of their signatures.  The coordinates are dealt into one band more than
-such a pair may differ in, so it agrees in a whole band at least.  Every document is
-posted under the bands that another one shares.  Pairs from the postings count their
-agreements over the whole signature, and those with enough are confirmed on their full
-shingle sets.
+Two documents whose shingle sets have the wanted similarity agree in most coordinates of
+their signatures.  The coordinates are dealt into bands, so many and so short that such a
+pair agrees in a whole band almost for certain, and so long that unlike texts seldom do.
+Every document is posted under the bands that another one shares.  Pairs from the postings
+count their agreements over the whole signature, and those with enough are confirmed on
+their full shingle sets.
 
 Groups of copies are never expanded into pairs.  Equal sets are one node.  First, each
 document meets two documents per posting, and the best one is confirmed.  One of the
 two is the most typical, whose bands most others share: nearly all of a
-large group are similar to it.  Only pairs that these links leave apart are compared
-after that.
+large group are similar to it.  A document that is still apart from a large group then
+meets some of its members, drawn by chance.  Only pairs that all these links leave apart
+are compared after that.
 
 Postings hold ids only.  Signatures and sketches join the pairs and the few postings
 that need them, so the data moved grows with the documents.
@@ -24,6 +25,7 @@ most of these pairs are ruled out, for certain, before their full sets are fetch
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -36,11 +38,18 @@ from loanlens.llm.components import connected_components
 from loanlens.llm.stored import discard, stored
 from loanlens.llm.words import LOWERED, in_one_row, mixed, pieces, span_hashes, split_words, window_hashes
 
-COORDINATES = 64
+#: Most coordinates of a signature.
+COORDINATES = 128
 #: Parity bits of a sketch, as a power of two.
 SKETCH_POWER = 9
-#: Columns that hold a byte of every coordinate, and those of the sketch, eight bytes each.
-BYTES, PARITIES = ([f"{name}{k}" for k in range(n // 64)] for name, n in (("bytes", 8 * COORDINATES), ("parities", 1 << SKETCH_POWER)))
+#: Columns that hold the sketch, eight bytes each.
+PARITIES = [f"parities{k}" for k in range((1 << SKETCH_POWER) // 64)]
+#: Classes of ids in the filter of texts, as a power of two.
+SIEVE_POWER = 25
+#: How many of a posting's largest component a document meets, on average, before it meets all.
+DRAWN = 16
+#: Share of pairs with just the wanted similarity that the bands may miss, and so may the count of agreements.
+LOST = 1e-4
 #: Most comparisons of one task within a posting.
 COMPARISONS = 50_000_000
 FACTORS = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,19 +82,18 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.r_[np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)][offsets])
 
 
-def band_keys(lowest: np.ndarray, bands: int) -> np.ndarray:
-    """A hash of every band of every signature; band ``i`` has the coordinates of the bits ``i``, ``i + bands`` and so on."""
-    ordered = lowest[:, [coordinate(bit) for bit in range(COORDINATES)]].astype(np.uint64)
-    keys = np.tile(mixed(np.arange(1, bands + 1, dtype=np.uint64)), (len(lowest), 1))
-    for first in range(0, COORDINATES, bands):
-        values = ordered[:, first : first + bands]
-        keys[:, : values.shape[1]] = mixed(keys[:, : values.shape[1]] + values)
+def band_keys(lowest: np.ndarray) -> np.ndarray:
+    """A hash of every band of every signature, given as documents x coordinates of a band x bands."""
+    keys = np.tile(mixed(np.arange(1, lowest.shape[2] + 1, dtype=np.uint64)), (len(lowest), 1))
+    for place in range(lowest.shape[1]):
+        keys = mixed(keys + lowest[:, place])
     return keys
 
 
 def signatures(documents: DataFrame, words: int, bands: int) -> DataFrame:
     """Size and identity of every document's shingle set, the bands of its signature, the signature cut to a byte a coordinate, and its sketch."""
     bits = 1 << SKETCH_POWER
+    width = COORDINATES // bands
 
     def long_lists(rows: np.ndarray) -> pa.ListArray:
         """Bytes of every row as a list of longs."""
@@ -96,16 +104,18 @@ def signatures(documents: DataFrame, words: int, bands: int) -> DataFrame:
         for part in pieces(batches):
             shingles, offsets = shingle_sets(part.column(1), words)
             full = np.flatnonzero(np.diff(offsets))
-            lowest = np.zeros((part.num_rows, COORDINATES), dtype=np.uint32)
+            lowest = np.zeros((part.num_rows, width * bands), dtype=np.uint64)
             if len(full):
-                for k, factor in enumerate(FACTORS):
+                for k, factor in enumerate(FACTORS[: width * bands]):
                     lowest[full, k] = np.minimum.reduceat(shingles * factor, offsets[full]) >> np.uint64(32)
-            brief = long_lists(mixed(lowest.astype(np.uint64)).astype(np.uint8))
+            lowest = lowest.reshape(-1, width, bands)
+            # Each place of the bands fills whole longs.
+            brief = long_lists(np.pad(mixed(lowest).astype(np.uint8), ((0, 0), (0, 0), (0, -bands % 8))).reshape(part.num_rows, width * -(-bands // 8) * 8))
             places = np.repeat(np.arange(part.num_rows), np.diff(offsets)) * bits + (mixed(shingles) >> np.uint64(64 - SKETCH_POWER)).astype(np.int64)
             sketch = long_lists(np.packbits(np.bincount(places, minlength=part.num_rows * bits).reshape(-1, bits) & 1, axis=1))
             identity = [pa.array(sums(mixed(shingles ^ np.uint64(salt)), offsets).view(np.int64)) for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(np.diff(offsets).astype(np.int64)), *identity, long_lists(band_keys(lowest, bands)), brief, sketch],
+                [part.column(0), pa.array(np.diff(offsets).astype(np.int64)), *identity, long_lists(band_keys(lowest)), brief, sketch],
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands", "brief", "sketch"],
             )
 
@@ -113,33 +123,60 @@ def signatures(documents: DataFrame, words: int, bands: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def full_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``a``, ``b`` and the shingle set of the row's ``text``."""
+def similar_texts(pairs: DataFrame, words: int, per_cent: int) -> DataFrame:
+    """``a`` and ``b`` of the rows whose ``text`` and ``o_text`` have full shingle sets that are similar enough."""
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches):
-            shingles, offsets = shingle_sets(part.column(2), words)
-            sets = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), sets], ["a", "b", "shingles"])
+            sets = [(*shingle_sets(part.column(c), words),) for c in (2, 3)]
+            tagged = np.concatenate([mixed(s ^ mixed(np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(o)))) for s, o in sets])
+            row = np.concatenate([np.repeat(np.arange(part.num_rows), np.diff(o)) for _, o in sets])
+            order = np.argsort(tagged)
+            twice = tagged[order][1:] == tagged[order][:-1]
+            common = np.bincount(row[order][1:][twice], minlength=part.num_rows)
+            union = np.diff(sets[0][1]) + np.diff(sets[1][1]) - common
+            yield part.select(["a", "b"]).filter(pa.array(common * 100 >= per_cent * union))
 
-    return texts.select("a", "b", "text").mapInArrow(collect, "a bigint, b bigint, shingles array<bigint>")
+    return pairs.select("a", "b", "text", "o_text").mapInArrow(confirm, "a bigint, b bigint")
 
 
-def coordinate(bit: int) -> int:
-    """The coordinate that a bit of the masks below stands for."""
-    return 8 * (bit % 8) + bit // 8
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not in ``ids``, which takes no shuffle of ``rows``.
+
+    One bit for each of ``2**SIEVE_POWER`` classes of ids says whether the class has an id, so the
+    broadcast table has a fixed greatest size.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - SIEVE_POWER)
+    bit = F.expr("shiftleft(1L, cast(_place & 63 as int))")
+    placed = lambda df: df.withColumn("_place", place).withColumn("_slot", F.shiftright("_place", 6))
+    slots = placed(ids).groupBy("_slot").agg(F.bit_or(bit).alias("_bits"))
+    return placed(rows).join(F.broadcast(slots), "_slot").where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
+def brief_columns(bands: int) -> list[list[str]]:
+    """For every place within the bands, the columns that hold a byte of its coordinate in each band."""
+    return [[f"bytes{place}_{k}" for k in range(-(-bands // 8))] for place in range(COORDINATES // bands)]
 
 
-def agreements() -> Column:
-    """Mask of the coordinates whose bytes are equal in a row and in the one that it meets."""
-    equal = F.lit(0).cast("long")
-    for k, c in enumerate(BYTES):
-        x = F.col(c).bitwiseXOR(F.col(f"o_{c}"))
-        # Folds the bits of every byte into its lowest.
-        for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(mask))
-        equal = equal.bitwiseOR(F.shiftleft(x.bitwiseXOR(F.lit(0x0101010101010101)), k))
-    return equal
+def band_bit(band: int | Column) -> int | Column:
+    """The bit that stands for a band in the masks below."""
+    return (band % 8) * 8 + (F.floor(band / 8) if isinstance(band, Column) else band // 8)
+
+
+def agreements(bands: int) -> list[Column]:
+    """For every place within the bands, the mask of the bands whose bytes there are equal in a row and in the one that it meets."""
+    real = sum(1 << band_bit(band) for band in range(bands))
+    masks = []
+    for columns in brief_columns(bands):
+        equal = F.lit(0).cast("long")
+        for k, c in enumerate(columns):
+            x = F.col(c).bitwiseXOR(F.col(f"o_{c}"))
+            # Folds the bits of every byte into its lowest.
+            for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
+                x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(mask))
+            equal = equal.bitwiseOR(F.shiftleft(x.bitwiseXOR(F.lit(0x0101010101010101)), k))
+        masks.append(equal.bitwiseAND(F.lit(real - (1 << 64) if real >> 63 else real)))
+    return masks
 
 
 def least_difference() -> Column:
@@ -148,24 +185,18 @@ def least_difference() -> Column:
     return sum(counts[1:], counts[0])
 
 
-def least_agreements(similarity: float, lost: float = 1e-4) -> int:
-    """The most agreements that all but the share ``lost`` of pairs with this similarity reach."""
+def least_agreements(similarity: float, coordinates: int) -> int:
+    """The most agreements that all but the share ``LOST`` of pairs with this similarity reach."""
     below, t = 0.0, 0
-    while below <= lost:
-        below += math.comb(COORDINATES, t) * similarity**t * (1 - similarity) ** (COORDINATES - t)
+    while below <= LOST and t <= coordinates:
+        below += math.comb(coordinates, t) * similarity**t * (1 - similarity) ** (coordinates - t)
         t += 1
     return t - 1
 
 
-def bands_agreed(equal: Column, bands: int) -> Column:
-    """Mask of the bands in which all coordinates of the mask ``equal`` are set."""
-    signed = lambda mask: mask if mask < 1 << 63 else mask - (1 << 64)
-    agreed = equal.bitwiseAND(F.lit(signed((1 << bands) - 1)))
-    for first in range(bands, COORDINATES, bands):
-        # The last coordinates may not reach all bands.
-        without = ((1 << 64) - 1) ^ ((1 << min(bands, COORDINATES - first)) - 1)
-        agreed = agreed.bitwiseAND(F.shiftrightunsigned(equal, first).bitwiseOR(F.lit(signed(without))))
-    return agreed
+def bands_for(similarity: float) -> int:
+    """The fewest bands, each as long as possible, of which all but the share ``LOST`` of pairs with this similarity share one."""
+    return next((n for n in range(1, 64) if (1 - similarity ** (COORDINATES // n)) ** n <= LOST), 64)
 
 
 def postings(nodes: DataFrame) -> DataFrame:
@@ -190,8 +221,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     words are linked with nothing.  Rows that repeat an id are copies of one document.
     """
     per_cent = round(100 * similarity)
-    least = least_agreements(similarity)
-    bands = COORDINATES - least + 1
+    bands = bands_for(similarity)
+    places = brief_columns(bands)
+    coordinates = bands * len(places)
     signed = stored(signatures(documents, words, bands), "signatures")
     identity = ["n_shingles", "set_a", "set_b"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*identity).agg(F.min("doc_id").alias("id")), "classes")
@@ -199,63 +231,81 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     least_size = math.ceil(per_cent / (100 - per_cent)) if per_cent < 100 else 2**62
     nodes = stored(signed.join(classes.where(F.col("n_shingles") >= least_size).select(F.col("id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]), "nodes")
     posted = postings(nodes)
-    longs = [F.get(array, F.lit(k)).alias(c) for array, names in (("brief", BYTES), ("sketch", PARITIES)) for k, c in enumerate(names)]
+    longs = [F.get(array, F.lit(k)).alias(c) for array, names in (("brief", sum(places, [])), ("sketch", PARITIES)) for k, c in enumerate(names)]
     carried = nodes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), *longs)
     others = lambda rows: rows.select(*[F.col(c).alias(f"o_{c}") for c in rows.columns])
 
     def links(pairs: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` whose full sets are similar enough; only texts of documents in a pair are read again."""
         pairs = stored(pairs, "pairs")
-        texts = documents.select("doc_id", "text")
-
-        def sets(wanted: DataFrame) -> DataFrame:
-            return full_sets(texts.join(wanted, F.col("doc_id") == F.col("a")).dropDuplicates(["a", "b"]), words)
-
-        led = sets(pairs).withColumnRenamed("shingles", "x")
-        leading = sets(pairs.select(F.col("b").alias("a"), "b").distinct()).select("b", F.col("shingles").alias("y"))
-        common = F.size(F.array_intersect("x", "y"))
-        found = stored(led.join(leading, "b").where(common * 100 >= per_cent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        texts = with_ids(documents.select("doc_id", "text"), ids).dropDuplicates(["doc_id"])
+        led = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("o_text")), "b")
+        found = stored(similar_texts(led.join(texts.withColumnRenamed("doc_id", "a"), "a"), words, per_cent), "links")
         discard(pairs)
         return found
 
     n, o_n = F.col("n"), F.col("o_n")
-    equal = agreements()
+    masks = agreements(bands)
+    agreed = sum((F.bit_count(mask) for mask in masks[1:]), F.bit_count(masks[0]))
     possible = (
         (n * 100 >= o_n * per_cent)
         & (o_n * 100 >= n * per_cent)
         & (least_difference() * (100 + per_cent) <= (n + o_n) * (100 - per_cent))
-        & (F.bit_count(equal) >= least)
+        & (agreed >= least_agreements(similarity, coordinates))
     )
 
+    # Sketches tell small differences well and hardly any large ones; there the agreements decide.
+    likeness = agreed / coordinates - 4 * least_difference() / (n + o_n)
+
+    def best_of(met: DataFrame) -> DataFrame:
+        """Every ``id`` in ``a`` and the most similar ``o_id`` that it meets in ``b``, by sketch, if any is possible."""
+        scored = met.join(carried, "id").join(others(carried), "o_id").where(possible)
+        best = scored.groupBy("id").agg(F.max(F.struct(likeness, "o_id")).alias("best"))
+        return best.select(F.col("id").alias("a"), F.col("best.o_id").alias("b"))
+
     # Every document with the best of the documents that lead its postings: the most typical one, and any other.
     leaders = posted.groupBy("key").agg(
         F.array(F.min_by("id", F.struct(-F.col("typical"), F.xxhash64("id"))), F.min_by("id", F.xxhash64("id"))).alias("leaders")
     )
     led = posted.join(leaders, "key").select("id", F.explode("leaders").alias("o_id")).where("id != o_id").distinct()
-    met = led.join(carried, "id").join(others(carried), "o_id").where(possible)
-    best = met.groupBy("id").agg(F.max(F.struct(F.bit_count(equal), "o_id")).alias("best"))
-    near = links(best.select(F.col("id").alias("a"), F.col("best.o_id").alias("b")))
+    near = links(best_of(led))
     labels = connected_components(near)
 
     # Members of a posting's largest component are compared with those of others only.
-    grouped = stored(posted.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
-    discard(posted, labels)
-    sizes = grouped.groupBy("key", "component").agg(F.count("*").alias("members"))
-    most = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("most"))
-    tasks = F.ceil(F.col("all") * (F.col("all") - F.col("most")) / COMPARISONS).cast("int")
-    left = grouped.join(most.where("most < all").select("key", "main", tasks.alias("tasks")), "key").drop("typical")
-    left = stored(left.join(carried, "id"), "left")
-    discard(grouped, nodes)
-    few = left.where("component != main").withColumn("task", F.pmod(F.xxhash64("id"), "tasks").cast("int"))
-    met = left.select(F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("o_task"), "*").select("o_task", *[F.col(c).alias(f"o_{c}") for c in ("key", "component", *carried.columns)])
     once = (F.col("component") != F.col("o_component")) & ((F.col("o_component") == F.col("main")) | (F.col("component") < F.col("o_component")))
+
+    def divided(labels: DataFrame) -> DataFrame:
+        """The rows of postings that hold several components, with the largest one."""
+        grouped = stored(posted.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
+        sizes = grouped.groupBy("key", "component").agg(F.count("*").alias("members"))
+        most = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("most"))
+        rows = stored(grouped.join(most.where("most < all"), "key").drop("typical"), "left")
+        discard(grouped)
+        return rows
+
+    # In a large group, a document similar to few of its leaders is similar to many others: some, drawn by chance, are enough to find one.
+    left = divided(labels)
+    crowded = left.where(F.col("most") > DRAWN)
+    drawn = crowded.where((F.col("component") == F.col("main")) & (F.pmod(F.xxhash64("id", "key"), "most") < DRAWN))
+    met = crowded.where("component != main").select("id", "key").join(drawn.select("key", F.col("id").alias("o_id")), "key").select("id", "o_id").distinct()
+    second = links(best_of(met))
+    discard(left, labels)
+    near = near.unionAll(second)
+    labels = connected_components(near)
+
+    left = divided(labels)
+    tasks = F.ceil(F.col("all") * (F.col("all") - F.col("most")) / COMPARISONS).cast("int")
+    rows = stored(left.withColumn("tasks", tasks).join(carried, "id"), "compared")
+    discard(left, labels)
+    few = rows.where("component != main").withColumn("task", F.pmod(F.xxhash64("id"), "tasks").cast("int"))
+    met = rows.select(F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("o_task"), "*").select("o_task", *[F.col(c).alias(f"o_{c}") for c in ("key", "component", *carried.columns)])
     # A pair counts where it first agrees.  Equal bytes of unequal values may come before, so the second place counts too.
-    earlier = F.expr("shiftleft(1L, band) - 1")
-    first = F.bit_count(bands_agreed(equal, bands).bitwiseAND(earlier)) <= 1
+    earlier = F.call_function("shiftleft", F.lit(1).cast("long"), band_bit(F.col("band")).cast("int")) - 1
+    first = F.bit_count(functools.reduce(Column.bitwiseAND, masks, earlier)) <= 1
     apart = few.join(met, (F.col("key") == F.col("o_key")) & (F.col("task") == F.col("o_task")) & once & possible & first)
     far = links(apart.select(F.col("id").alias("a"), F.col("o_id").alias("b")).distinct())
     labels = connected_components(near.unionAll(far))
-    discard(left, near, far)
 
     members = stored(classes.join(labels, "id", "left").select(*identity, F.coalesce("component", "id").alias("component_id")), "members")
     return (

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
+import loanlens.llm.near_duplicates as near_duplicates_module
 from loanlens.llm.decontamination import contaminated, without_benchmark
 from loanlens.llm.near_duplicates import near_duplicates, one_of_each_group, postings, signatures
 from loanlens.llm.repeated_passages import repeated_passages
@@ -44,6 +46,23 @@ def test_documents_that_only_share_a_phrase_are_hardly_posted(spark):
     assert sum(i < len(texts) for i in posted) < len(texts) and {40, 41} <= set(posted)
 
 
+def test_pairs_to_confirm_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    words, pairs = sentence(900, 150).split(), []
+    # Not all of these texts are similar enough to each other.
+    chosen = [random.Random(i).sample(range(150), 3 + i % 3) for i in range(400)]
+    texts = [" ".join(f"new{i}" if k in places else w for k, w in enumerate(words)) for i, places in enumerate(chosen)]
+    write = near_duplicates_module.stored
+
+    def counted(df, name):
+        table = write(df, name)
+        pairs.extend([table.count()] if name == "pairs" else [])
+        return table
+
+    monkeypatch.setattr(near_duplicates_module, "stored", counted)
+    groups = {r["component_id"] for r in near_duplicates(documents(spark, texts), words=2).collect()}
+    assert len(groups) == 1 and sum(pairs) < 3 * len(texts)
+
+
 def test_one_of_each_group_keeps_the_columns(spark):
     table = documents(spark, [sentence(1, 50), sentence(1, 50), sentence(2, 50), None])
     kept = one_of_each_group(table)
