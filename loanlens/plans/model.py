@@ -287,7 +287,9 @@ def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds, fitted = stored_dataset(spark, tables_dir), fitted_model(spark, tables_dir)
     new, scored = _scored_new(spark, tables_dir, fitted)
     inputs = monitoring.stability_index(ds, new, m.NUMERIC_INPUTS, m.CATEGORICAL_INPUTS)
-    score = monitoring.stability_index(m.predict_probability(fitted.model, ds).select("p"), scored.select("p"), ["p"], [])
+    # Bins and shares are separate passes over the probabilities.
+    known = intermediate(m.predict_probability(fitted.model, ds).select("p"), tables_dir, "prob_conocidos")
+    score = monitoring.stability_index(known, scored.select("p"), ["p"], [])
     # One row.
     return inputs.crossJoin(F.broadcast(score.select(F.col("psi").alias("psi_modelo"))))
 

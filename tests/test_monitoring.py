@@ -79,3 +79,9 @@ def test_jobs_on_the_loan_book(spark, sf001):
     months, total = later.drop("total"), later.loc["total"]
     assert months["n"].sum() == total["n"] == ds.count() - int(0.8 * ds.count() + 0.5)
     assert (months["n"] * months["prob_media"]).sum() == pytest.approx(total["n"] * total["prob_media"])
+
+
+def test_drift_reads_stored_probabilities(spark, sf001):
+    # Otherwise each pass over the probabilities would score all credits again.
+    files = model.model_drift(spark, sf001).inputFiles()
+    assert any("/prob_conocidos-" in f for f in files)
