@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.columns import count_if, risk_band, risk_score, recommended_action
+from loanlens.operators.forest import ForestClassifier
 from loanlens.operators.ranks import auc_by_rank, counted_medians, exact_medians, long_form
 
 NUMERIC_INPUTS = [
@@ -312,8 +313,8 @@ def fit_forest(
     seed: int = 42,
 ) -> PipelineModel:
     """Random forest with balanced weights; missing inputs take the given (full-data) medians."""
-    forest = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", seed=seed)
-    return _fit_trees(train, codes, medians, forest)
+    forest = ForestClassifier(label=LABEL, key="credito_id", num_trees=num_trees, max_depth=max_depth, min_leaf=min_leaf, seed=seed)
+    return Pipeline(stages=[*preprocessing_stages(train, codes, _own_units(medians)), forest]).fit(train)
 
 
 def fit_boosted(
@@ -328,22 +329,14 @@ def fit_boosted(
 ) -> PipelineModel:
     """Gradient-boosted trees with balanced weights; missing inputs take the given medians."""
     boosted = GBTClassifier(maxIter=num_trees, maxDepth=max_depth, stepSize=learning_rate, minInstancesPerNode=min_leaf, seed=seed)
-    return _fit_trees(train, codes, medians, boosted)
+    boosted = boosted.setFeaturesCol("features").setLabelCol(LABEL).setWeightCol("peso").setMaxBins(128)
+    stages = [*preprocessing_stages(train, codes, _own_units(medians)), boosted]
+    return Pipeline(stages=stages).fit(class_weights(train).withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
-def _fit_trees(
-    train: DataFrame, codes: dict[str, list[str]], medians: dict[str, float | None], trees: RandomForestClassifier | GBTClassifier
-) -> PipelineModel:
-    """Fits trees on inputs in their own units: splits do not depend on scale."""
-    weighted = class_weights(train)
-    st = ScalerStats(
-        medians=medians,
-        means={c: 0.0 for c in MODEL_INPUTS},
-        stds={c: 1.0 for c in MODEL_INPUTS},
-    )
-    trees = trees.setFeaturesCol("features").setLabelCol(LABEL).setWeightCol("peso").setMaxBins(128)
-    stages = [*preprocessing_stages(train, codes, st), trees]
-    return Pipeline(stages=stages).fit(weighted.withColumn(LABEL, F.col(LABEL).cast("double")))
+def _own_units(medians: dict[str, float | None]) -> ScalerStats:
+    """Trees take inputs in their own units: splits do not depend on scale."""
+    return ScalerStats(medians=medians, means={c: 0.0 for c in MODEL_INPUTS}, stds={c: 1.0 for c in MODEL_INPUTS})
 
 
 def predict_probability(model: PipelineModel, df: DataFrame, out_col: str = "p") -> DataFrame:
