@@ -46,6 +46,16 @@ def test_forest_does_not_depend_on_partitions(spark):
     assert m.forest_importances(first) == m.forest_importances(second)
 
 
+def test_forest_finds_the_input_that_matters(spark):
+    rows = credits(spark, 3000)
+    train, test = rows.where("pmod(xxhash64(credito_id), 5) > 0"), rows.where("pmod(xxhash64(credito_id), 5) = 0")
+    forest = m.fit_forest(train, m.collect_codes(m.label_encoding(rows)), dict.fromkeys(m.NUMERIC_INPUTS, 0.0), num_trees=60)
+    top = m.forest_importances(forest, len(m.MODEL_INPUTS))
+    assert top[0][1] == "score_interno_originacion" and top[0][2] > 5 * top[1][2]
+    assert sum(v for *_, v in top) == pytest.approx(1)
+    assert m.test_auc(forest, test).first()["auc"] > 0.95
+
+
 def test_forest_of_one_class(spark):
     rows = credits(spark, 60).withColumn(m.LABEL, F.lit(0))
     forest = m.fit_forest(rows, m.collect_codes(m.label_encoding(rows)), dict.fromkeys(m.NUMERIC_INPUTS, 0.0), num_trees=3)
