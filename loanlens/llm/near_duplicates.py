@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.stored import discard, stored
+from loanlens.llm.stored import batches_of, discard, stored
 from loanlens.llm.words import LOWERED, in_one_row, mixed, pieces, span_hashes, split_words, window_hashes
 
 #: Most coordinates of a signature.
@@ -224,7 +224,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     bands = bands_for(similarity)
     places = brief_columns(bands)
     coordinates = bands * len(places)
-    signed = stored(signatures(documents, words, bands), "signatures")
+    with batches_of(documents.sparkSession):
+        signed = stored(signatures(documents, words, bands), "signatures")
     identity = ["n_shingles", "set_a", "set_b"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*identity).agg(F.min("doc_id").alias("id")), "classes")
     # Smaller sets are similar enough only when equal.
@@ -241,7 +242,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
         texts = with_ids(documents.select("doc_id", "text"), ids).dropDuplicates(["doc_id"])
         led = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("o_text")), "b")
-        found = stored(similar_texts(led.join(texts.withColumnRenamed("doc_id", "a"), "a"), words, per_cent), "links")
+        with batches_of(documents.sparkSession):
+            found = stored(similar_texts(led.join(texts.withColumnRenamed("doc_id", "a"), "a"), words, per_cent), "links")
         discard(pairs)
         return found
 

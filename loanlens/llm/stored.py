@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.session import checkpoint_root
 
 
 _PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: Whole texts, or pairs of them, that a task passes to Python at once.  Arrow holds them outside the heap, and Python once more.
+TEXTS = 500
+BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def batches_of(spark: SparkSession, rows: int = TEXTS) -> Iterator[None]:
+    """Jobs that run inside pass at most so many rows at once to Python; a smaller limit of the session stays."""
+    before = spark.conf.get(BATCH_KEY)
+    spark.conf.set(BATCH_KEY, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_KEY, before)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.labelled import fit_logistic, fitted_in_task, fold, labelled_sample, sigmoid
+from loanlens.llm.stored import batches_of, stored
 from loanlens.llm.words import LOWERED, pieces, span_hashes, split_words
 
 WINDOW, STEP, HIDDEN, INPUTS = 64, 48, 8, 4
@@ -204,26 +205,25 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, parts: int = 4, share: flo
     zero = np.zeros(PLACES, dtype=np.float32)
     if len(toxic) < 2 * parts or toxic.min() == toxic.max():
         return ToxicityModel(zero, zero, intercept=float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))))
-    places = [word_places(pa.array([t])) for t in texts]
-    seen = [(np.unique(p.word), np.unique(p.sequence[p.inside])) for p in places]
+    # The places take many times the memory of the texts, so only those of one text are held at once.
+    places = lambda: (word_places(pa.array([t])) for t in texts)
+    seen = [(np.unique(p.word), np.unique(p.sequence[p.inside])) for p in places()]
     part = np.random.default_rng(9).integers(0, parts, len(texts))
     tables = lambda rows: [leaning([seen[i][k] for i in rows], toxic[rows]) for k in (0, 1)]
-    features: list = [None] * len(texts)
-    for k in range(parts):
-        others = tables(np.flatnonzero(part != k))
-        for i in np.flatnonzero(part == k):
-            features[i] = inputs(places[i], *others)
+    others = [tables(np.flatnonzero(part != k)) for k in range(parts)]
+    features, firsts = zip(*((inputs(p, *others[k]), p.first) for p, k in zip(places(), part, strict=True)), strict=True)
+    model = ToxicityModel(*tables(np.arange(len(texts))))
+    seen.clear()
 
     rng, chosen, labels = np.random.default_rng(8), [], []
-    for x, p, y in zip(features, places, toxic, strict=True):
-        begin, end, _ = windows(p.first)
+    for x, first, y in zip(features, firsts, toxic, strict=True):
+        begin, end, _ = windows(first)
         height = np.array([x[a:b, :2].sum(1).max(initial=-9) for a, b in zip(begin, end, strict=True)])
         picks = {int(height.argmax())} | (set() if y else set(rng.integers(0, len(begin), 2).tolist()))
         chosen += [gathered(x, begin[[i]], end[[i]]) for i in sorted(picks)]
         labels += [y] * len(picks)
-    model = ToxicityModel(*tables(np.arange(len(texts))))
     model.network.train(*(np.concatenate(c, axis=1) for c in zip(*chosen, strict=True)), np.array(labels))
-    worst = np.array([model.network.worst(x, p.first)[0] for x, p in zip(features, places, strict=True)])
+    worst = np.array([model.network.worst(x, first)[0] for x, first in zip(features, firsts, strict=True)])
     weights, model.intercept = fit_logistic(worst, toxic)
     model.weight = float(weights[0])
     odds = toxic.mean() / (1 - toxic.mean())
@@ -249,7 +249,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 300
 
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``; rows without an id stay."""
-    scores = toxicity_scores(documents, toxicity_model(documents, labels))
+    model = toxicity_model(documents, labels)
+    with batches_of(documents.sparkSession):
+        scores = stored(toxicity_scores(documents, model), "toxicity")
     return documents.join(scores.where(F.col("score") >= threshold).select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
 
 
